@@ -161,7 +161,9 @@ def report_rows(
     return joined.select(*REPORT_COLUMNS)
 
 
-NEWEST_FIRST = (F.col("order_date").desc(), F.col("order_id").asc())
+def newest_first() -> list[Column]:
+    """order_date descending, ties by order_id ascending."""
+    return [F.col("order_date").desc(), F.col("order_id").asc()]
 
 
 def filtered_orders(
@@ -177,7 +179,7 @@ def filtered_orders(
     Runs a checkpoint job to number the rows (see :func:`with_position`).
     """
     rows = report_rows(orders, customers, start_date, end_date, min_orders, total_spent)
-    return with_position(rows, list(NEWEST_FIRST))
+    return with_position(rows, newest_first())
 
 
 def report_kpis(report: DataFrame) -> DataFrame:
@@ -232,18 +234,16 @@ def daily_revenue(report: DataFrame) -> DataFrame:
     )
 
 
-ORDER_COUNT_FIRST = (
-    F.col("order_count").asc(),
-    F.col("order_date").desc(),
-    F.col("order_id").asc(),
-)
+def order_count_first() -> list[Column]:
+    """order_count ascending, then newest first, then order_id."""
+    return [F.col("order_count").asc(), F.col("order_date").desc(), F.col("order_id").asc()]
 
 
 def order_detail(report: DataFrame) -> DataFrame:
     """The report's rows plus their calendar ``date``, numbered by ascending order count,
     then newest first, then order id."""
     rows = report.select(*REPORT_COLUMNS).withColumn("date", F.to_date("order_date"))
-    return with_position(rows, list(ORDER_COUNT_FIRST))
+    return with_position(rows, order_count_first())
 
 
 def filter_bounds(orders: DataFrame) -> DataFrame:

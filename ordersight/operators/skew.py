@@ -24,9 +24,13 @@ ROWS_PER_TASK = 2_000_000
 MAX_HOT_KEYS = 10_000
 
 
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def hot_keys(
     counts: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     count_col: str,
     rows_per_task: int = ROWS_PER_TASK,
     max_keys: int = MAX_HOT_KEYS,
@@ -34,20 +38,22 @@ def hot_keys(
     """Keys whose row count exceeds ``rows_per_task``, with their number of salt buckets.
 
     At most ``max_keys`` rows (the largest keys), so the result has a proven size bound.
-    Columns: ``key``, _buckets int.
+    Columns: the key columns, _buckets int.
     """
     return (
         counts.where(F.col(count_col) > rows_per_task)
         .orderBy(F.desc(count_col))
         .limit(max_keys)
-        .select(key, F.ceil(F.col(count_col) / rows_per_task).cast("int").alias("_buckets"))
+        .select(
+            *_keys(key), F.ceil(F.col(count_col) / rows_per_task).cast("int").alias("_buckets")
+        )
     )
 
 
 def salted_join(
     big: DataFrame,
     small: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     hot: DataFrame,
     salt_cols: Sequence[str],
     how: str = "inner",
@@ -60,16 +66,31 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
+    keys = _keys(key)
     hot_b = F.broadcast(hot)
-    salted_big = big.join(hot_b, key, "left").withColumn(
+    salted_big = big.join(hot_b, keys, "left").withColumn(
         "_salt",
         F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
             F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.col("_buckets")).cast("int")
         ),
     )
-    salted_small = small.join(hot_b, key, "left").withColumn(
+    salted_small = small.join(hot_b, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1))
     )
     return salted_big.drop("_buckets").join(
-        salted_small.drop("_buckets"), [key, "_salt"], how
+        salted_small.drop("_buckets"), [*keys, "_salt"], how
     ).drop("_salt")
+
+
+# Largest row count a side may have to be broadcast after its size has been checked.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when a count shows at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count is one small job; beyond the limit the join falls back to a shuffle join,
+    which adaptive execution may still turn into a broadcast from run-time sizes.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -15,8 +15,13 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersight.operators import cleaning, integrity, reports
-from ordersight.sources.tables import read_customer_export, read_order_export
+from ordersight.operators import cleaning, filter_batch, integrity, reports
+from ordersight.sources.shared import read_star_tables
+from ordersight.sources.tables import (
+    read_customer_export,
+    read_order_export,
+    read_report_filters,
+)
 
 # Time stamped on orders whose time is missing or unreadable, for reproducible runs.
 LOAD_TIME = _dt.datetime(2025, 7, 1, 0, 0, 0)
@@ -142,3 +147,72 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.order_detail(_standard_report_rows(spark, data_dir))
+
+
+# --- saved-filter batches -------------------------------------------------------------
+
+
+def _batch_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    customers, orders = loaded_tables(spark, data_dir)
+    filters = read_report_filters(spark, data_dir)
+    return filters, filter_batch.batch_report_rows(filters, orders, customers)
+
+
+def filter_batch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _batch_rows(spark, data_dir)[1]
+
+
+def filter_batch_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    filters, rows = _batch_rows(spark, data_dir)
+    return filter_batch.batch_kpis(filters, rows)
+
+
+def approx_filter_batch_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    filters, rows = _batch_rows(spark, data_dir)
+    return filter_batch.batch_kpis(filters, rows, approx=True)
+
+
+def filter_batch_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filter_batch.batch_top_customers(_batch_rows(spark, data_dir)[1])
+
+
+def filter_batch_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filter_batch.batch_daily_revenue(_batch_rows(spark, data_dir)[1])
+
+
+# --- star-schema variants (customer / orders tables, calendar year 1996) ---------------
+
+STAR_START = _dt.date(1996, 1, 1)
+STAR_END = _dt.date(1996, 12, 31)
+STAR_MIN_ORDERS = 2
+STAR_TOTAL_SPENT = Decimal("500000.00")
+
+
+def _star_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    customers, orders = read_star_tables(spark, data_dir)
+    return reports.report_rows(
+        orders, customers, STAR_START, STAR_END, STAR_MIN_ORDERS, STAR_TOTAL_SPENT
+    )
+
+
+def flagship_shared(spark: SparkSession, data_dir: str) -> DataFrame:
+    customers, orders = read_star_tables(spark, data_dir)
+    return reports.filtered_orders(
+        orders, customers, STAR_START, STAR_END, STAR_MIN_ORDERS, STAR_TOTAL_SPENT
+    )
+
+
+def kpis_shared(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.report_kpis(_star_report_rows(spark, data_dir))
+
+
+def top_customers_shared(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_customers(_star_report_rows(spark, data_dir))
+
+
+def daily_revenue_shared(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_revenue(_star_report_rows(spark, data_dir))
+
+
+def filter_bounds_shared(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.filter_bounds(read_star_tables(spark, data_dir)[1])
