@@ -14,13 +14,16 @@ import datetime as _dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordersight.operators import cleaning, filter_batch, integrity, reports
+from ordersight.operators import cleaning, filter_batch, integrity, repeat_model, reports
+from ordersight.plans import model_job
 from ordersight.sources.shared import read_star_tables
 from ordersight.sources.tables import (
     read_customer_export,
     read_order_export,
     read_report_filters,
+    read_score_requests,
 )
 
 # Time stamped on orders whose time is missing or unreadable, for reproducible runs.
@@ -216,3 +219,103 @@ def daily_revenue_shared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_bounds_shared(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.filter_bounds(read_star_tables(spark, data_dir)[1])
+
+
+# --- repeat-customer model ------------------------------------------------------------
+
+
+def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeat_model.customer_features(loaded_tables(spark, data_dir)[1])
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeat_model.with_split(customer_features(spark, data_dir)).select(
+        "customer_id", "split_hash", "is_test"
+    )
+
+
+def training_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeat_model.guard_row(repeat_model.with_split(customer_features(spark, data_dir)))
+
+
+def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    split, _ = model_job.prepare(customer_features(spark, data_dir))
+    means, devs = repeat_model.scaling_stats(split)
+    return repeat_model.scaled(split, means, devs).select(
+        "customer_id", "is_test", "z_orders", "z_revenue"
+    )
+
+
+def _trained(spark: SparkSession, data_dir: str) -> model_job.TrainedRepeatModel:
+    return model_job.train(customer_features(spark, data_dir))
+
+
+def repeat_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_job.coefficients_row(_trained(spark, data_dir))
+
+
+def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _trained(spark, data_dir).test_predictions().select(
+        "customer_id", "actual", "predicted", "probability"
+    )
+
+
+def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _trained(spark, data_dir).metrics().select(
+        "accuracy", "precision", "recall", "test_rows"
+    )
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeat_model.confusion_matrix(_trained(spark, data_dir).test_predictions())
+
+
+def sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeat_model.sample_predictions(_trained(spark, data_dir).test_predictions())
+
+
+def batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    trained = _trained(spark, data_dir)
+    return model_job.score_requests(trained, read_score_requests(spark, data_dir))
+
+
+def repeat_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_job.job_summary(_trained(spark, data_dir))
+
+
+def customer_repeat_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _trained(spark, data_dir).all_predictions().select(
+        "customer_id", "is_test", "predicted", "probability"
+    )
+
+
+def repeat_model_revenue_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    trained = model_job.train(customer_features(spark, data_dir), ("total_revenue",))
+    m = trained.model
+    return trained.metrics().select(
+        F.lit(m.weights[0]).cast("double").alias("w_revenue"),
+        F.lit(m.intercept).cast("double").alias("intercept"),
+        F.lit(m.train_rows).cast("bigint").alias("train_rows"),
+        "accuracy",
+        "precision",
+        "recall",
+    )
+
+
+# --- star-schema model variants (orders of 1996) --------------------------------------
+
+
+def customer_features_shared_1996(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, orders = read_star_tables(spark, data_dir)
+    return repeat_model.customer_features(reports.in_range(orders, STAR_START, STAR_END))
+
+
+def repeat_model_shared_1996(spark: SparkSession, data_dir: str) -> DataFrame:
+    trained = model_job.train(customer_features_shared_1996(spark, data_dir))
+    summary = model_job.job_summary(trained)
+    return summary.select("train_rows", "test_rows", "w_orders", "w_revenue", "intercept")
+
+
+def model_metrics_shared_1996(spark: SparkSession, data_dir: str) -> DataFrame:
+    trained = model_job.train(customer_features_shared_1996(spark, data_dir))
+    return trained.metrics().select("accuracy", "precision", "recall", "tn", "fp", "fn", "tp")
