@@ -303,3 +303,23 @@ __all__ = [
     "orphan_orders",
     "orphan_stats",
 ]
+
+
+def case_collisions(orders: DataFrame) -> DataFrame:
+    """Loaded order ids that collide once case and accents are ignored.
+
+    folded_id is the id after canonical decomposition, removal of combining marks and
+    full case folding; white space is kept. One row per order whose folded id is shared
+    with another order, with group_size, the number of orders sharing it. The group
+    sizes are a partial aggregate; only folded ids used at least twice are joined back.
+    Columns: order_id, folded_id, group_size bigint.
+    """
+    from ordersight.functions.folding import with_folded
+
+    folded = with_folded(orders.select("order_id"), "order_id", "folded_id")
+    groups = (
+        folded.groupBy("folded_id")
+        .agg(F.count(F.lit(1)).alias("group_size"))
+        .where(F.col("group_size") >= 2)
+    )
+    return folded.join(groups, "folded_id").select("order_id", "folded_id", "group_size")

@@ -94,6 +94,10 @@ def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.constraint_report(customers, orders)
 
 
+def case_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.case_collisions(loaded_tables(spark, data_dir)[1])
+
+
 # --- reports --------------------------------------------------------------------------
 
 
