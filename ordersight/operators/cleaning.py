@@ -89,15 +89,20 @@ def first_complete_orders(raw: DataFrame, order_cols: Sequence[str] = FILE_ORDER
     """One row per order id: its first complete copy in file order, plus the copy count.
 
     Order ids are compared exactly ('o1' and 'O1' differ). Incomplete rows never win, so
-    an incomplete first copy lets a later complete copy through.
+    an incomplete first copy lets a later complete copy through. The completeness test
+    sits inside the aggregate (``min`` skips nulls) rather than in a filter, so the id
+    parsing it needs is evaluated once per row.
     Columns: order_id, customer_id bigint, amount_text, created_at, copies bigint.
     """
-    complete = order_rows(raw, order_cols).where("complete")
-    firsts = complete.groupBy("order_id").agg(
-        F.min(F.struct("_seq", "customer_id", "amount_text", "created_at")).alias("w"),
-        F.count(F.lit(1)).alias("copies"),
+    rows = order_rows(raw, order_cols)
+    complete = F.col("complete")
+    firsts = rows.groupBy("order_id").agg(
+        F.min(
+            F.when(complete, F.struct("_seq", "customer_id", "amount_text", "created_at"))
+        ).alias("w"),
+        F.count_if(complete).alias("copies"),
     )
-    return firsts.select(
+    return firsts.where(F.col("copies") > 0).select(
         "order_id", "w.customer_id", "w.amount_text", "w.created_at", "copies"
     )
 

@@ -87,8 +87,13 @@ def batch_report_rows(
     """Rows of the filtered-orders report for every saved filter.
 
     One row per filter_id and qualifying order, with that filter's in-range totals of the
-    order's customer. Filters without rows contribute none.
+    order's customer. Filters without rows contribute none. Runs jobs: the orders are
+    checkpointed, then the day bounds and the size checks are read.
     """
+    # The bounds and the report both read the orders: materialise them once.
+    orders = orders.select("order_id", "customer_id", "total_amount", "order_date").checkpoint(
+        eager=True
+    )
     first_day, last_day = order_day_bounds(orders)
     resolved = resolve_filters(filters, first_day, last_day)
     days = broadcast_if_small(filter_days(resolved, first_day, last_day))

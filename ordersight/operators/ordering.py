@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,16 @@ def with_position(df: DataFrame, order_by: Sequence[Column], name: str = "positi
     be deterministic. Runs two small jobs: the checkpoint and the per-partition counts.
     The checkpoint goes to the session's reliable checkpoint directory.
     """
-    ordered = df.repartitionByRange(_parallelism(df), *order_by).sortWithinPartitions(*order_by)
-    fixed = ordered.checkpoint(eager=True)
+    # Range partitioning samples its input and the checkpoint then computes it: keep the
+    # input for the second pass instead of computing it twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered = source.repartitionByRange(_parallelism(df), *order_by).sortWithinPartitions(
+            *order_by
+        )
+        fixed = ordered.checkpoint(eager=True)
+    finally:
+        source.unpersist()
     counts = (
         fixed.groupBy(F.spark_partition_id().alias("pid"))
         .agg(F.count(F.lit(1)).alias("n"))

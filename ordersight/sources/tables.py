@@ -32,12 +32,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, by: tuple[str, ...] = FILE_ORDER) -> DataFrame:
+    """Give an input at least as many partitions as the cluster has task slots.
+
+    A large export arrives as many files and row groups, so its scan is already parallel
+    and this is a no-op. A small one can be a single unsplittable row group; then the
+    per-row parsing that precedes the first shuffle would run in one task, so the rows
+    are hashed over the slots by their file position first (a hash needs no sort, unlike
+    a round-robin deal).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, *by)
+    return df
+
+
 def read_customer_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "customer_export").select(*CUSTOMER_EXPORT_COLUMNS)
+    return spread(read_table(spark, data_dir, "customer_export").select(*CUSTOMER_EXPORT_COLUMNS))
 
 
 def read_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_export").select(*ORDER_EXPORT_COLUMNS)
+    return spread(read_table(spark, data_dir, "order_export").select(*ORDER_EXPORT_COLUMNS))
 
 
 def read_report_filters(spark: SparkSession, data_dir: str) -> DataFrame:
