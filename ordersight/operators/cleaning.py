@@ -24,6 +24,7 @@ from ordersight.functions.parsing import (
     parse_customer_id,
     parse_order_time,
 )
+from ordersight.operators.skew import join_dimension
 from ordersight.sources.tables import FILE_ORDER
 
 CUSTOMER_COLUMNS = ("customer_id", "customer_name")
@@ -143,7 +144,9 @@ def clean_orders(
     """
     firsts = first_complete_orders(raw_orders, order_cols)
     if customers is not None:
-        firsts = firsts.join(customers.select("customer_id"), "customer_id", "left_semi")
+        firsts = join_dimension(
+            firsts, customers.select("customer_id"), "customer_id", "left_semi", ["order_id"]
+        )
     typed = typed_orders(firsts, load_time)
     cols = list(ORDER_COLUMNS) + (["amount"] if keep_amount else [])
     return typed.select(*cols)

@@ -21,6 +21,7 @@ from ordersight.operators.cleaning import (
     first_customer_rows,
     order_rows,
 )
+from ordersight.operators.skew import join_dimension
 from ordersight.sources.tables import FILE_ORDER
 
 INT_MIN = -2147483648
@@ -72,15 +73,14 @@ def orphan_orders(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
     row per missing id.
     """
     missing = missing_customer_ids(raw_orders, customers).select(
-        F.col("customer_id").alias("_missing_id")
+        F.col("customer_id").alias("_cid")
     )
+    raw_cols = raw_orders.columns
     parsed = raw_orders.withColumn("_cid", parse_customer_id("customer_id"))
     # Null ids never match an equi-join, so they are selected directly.
-    known_or_missing = parsed.join(
-        missing, F.col("_cid") == F.col("_missing_id"), "left_semi"
-    )
+    unknown = join_dimension(parsed, missing.where(F.col("_cid").isNotNull()), "_cid", "left_semi", raw_cols)
     null_ids = parsed.where(F.col("_cid").isNull())
-    return known_or_missing.unionByName(null_ids).drop("_cid")
+    return unknown.unionByName(null_ids).drop("_cid")
 
 
 def orphan_stats(orphans: DataFrame) -> DataFrame:
@@ -150,8 +150,8 @@ def import_summary(
     )
     # First complete copies, flagged known or unknown by a join on one row per order.
     firsts = first_complete_orders(raw_orders, order_cols)
-    flagged = firsts.join(
-        known_ids.withColumn("_known", F.lit(True)), "customer_id", "left"
+    flagged = join_dimension(
+        firsts, known_ids.withColumn("_known", F.lit(True)), "customer_id", "left", ["order_id"]
     )
     known = F.coalesce(F.col("_known"), F.lit(False))
     first_part = flagged.agg(

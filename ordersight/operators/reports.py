@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.operators.ordering import with_position
-from ordersight.operators.skew import hot_keys, salted_join
+from ordersight.operators.skew import hot_keys, join_dimension, salted_join
 
 DEFAULT_MIN_ORDERS = 1
 DEFAULT_TOTAL_SPENT = Decimal("0.00")
@@ -72,11 +72,14 @@ def orders_in_range(
 
     Columns: order_id, order_date, total_amount, customer_id, customer_name.
     """
-    return (
-        in_range(orders, start_date, end_date)
-        .join(customers.select("customer_id", "customer_name"), "customer_id", "inner")
-        .select("order_id", "order_date", "total_amount", "customer_id", "customer_name")
+    joined = join_dimension(
+        in_range(orders, start_date, end_date),
+        customers.select("customer_id", "customer_name"),
+        "customer_id",
+        "inner",
+        ["order_id"],
     )
+    return joined.select("order_id", "order_date", "total_amount", "customer_id", "customer_name")
 
 
 def _stats(orders_in: DataFrame, keys: list[str]) -> DataFrame:

@@ -32,7 +32,7 @@ def hot_keys(
     counts: DataFrame,
     key: str | Sequence[str],
     count_col: str,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_task: int | None = None,
     max_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Keys whose row count exceeds ``rows_per_task``, with their number of salt buckets.
@@ -40,6 +40,7 @@ def hot_keys(
     At most ``max_keys`` rows (the largest keys), so the result has a proven size bound.
     Columns: the key columns, _buckets int.
     """
+    rows_per_task = rows_per_task or ROWS_PER_TASK
     return (
         counts.where(F.col(count_col) > rows_per_task)
         .orderBy(F.desc(count_col))
@@ -62,10 +63,12 @@ def salted_join(
 
     ``small`` must have at most one row per key. ``hot`` comes from :func:`hot_keys`.
     ``salt_cols`` are columns of ``big`` that vary within a key (an order id, say); their
-    hash picks the bucket. Supports inner and left joins (``big`` on the left).
+    hash picks the bucket, and is only computed for rows of hot keys. Supports inner,
+    left, left_semi and left_anti joins with ``big`` on the left: every bucket of a hot
+    key finds the key's single ``small`` row, so matches are the same as without salt.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"salted_join supports inner, left, semi and anti joins, not {how!r}")
     keys = _keys(key)
     hot_b = F.broadcast(hot)
     salted_big = big.join(hot_b, keys, "left").withColumn(
@@ -82,6 +85,29 @@ def salted_join(
     ).drop("_salt")
 
 
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    salt_cols: Sequence[str] | None = None,
+    rows_per_task: int | None = None,
+) -> DataFrame:
+    """Join a fact table to a dimension with one row per key, salting the fact's hot keys.
+
+    The hot keys come from the fact's own key counts, a partial aggregate over the key
+    columns alone. ``salt_cols`` default to all non-key columns of the fact.
+    """
+    keys = _keys(key)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    counts = fact.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = hot_keys(counts, keys, "_rows", rows_per_task)
+    cols = list(salt_cols) if salt_cols else [c for c in fact.columns if c not in keys]
+    return salted_join(fact, dim, keys, hot, cols, how)
+
+
 # Largest row count a side may have to be broadcast after its size has been checked.
 BROADCAST_MAX_ROWS = 2_000_000
 

@@ -175,3 +175,18 @@ def test_report_plan_has_no_python_and_no_global_window(spark, sf0001):
     plan = _plan(rows)
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "Window [" not in plan
+
+
+def test_pipeline_with_salting_active_gives_same_rows(spark, sf0001, monkeypatch):
+    from conftest import assert_same_rows
+    from ordersight.operators import skew
+
+    names = ["clean_orders", "orphan_orders", "import_summary", "orders_in_range", "report_kpis"]
+    plain = {n: [r.asDict() for r in getattr(Q, n)(spark, sf0001).collect()] for n in names}
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    for n in names:
+        df = getattr(Q, n)(spark, sf0001)
+        plan = _plan(df)
+        salted = [r.asDict() for r in df.collect()]
+        assert_same_rows(salted, plain[n], df.columns)
+        assert "_salt" in plan
