@@ -46,10 +46,14 @@ def parse_customer_id(raw: Column | str) -> Column:
     that is not a number, or a number outside the bigint range, is null.
     """
     text = F.trim(nullify(_col(raw)))
-    integer_part = F.regexp_extract(text, r"^([+-]?)([0-9]*)", 2)
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
-    whole = F.concat(sign, F.when(integer_part == "", F.lit("0")).otherwise(integer_part))
-    return F.when(text.rlike(DECIMAL_TEXT), whole.try_cast("bigint"))
+    # Truncation toward zero keeps the sign and the digits before the decimal point.
+    whole = F.substring_index(text, ".", 1)
+    return F.when(
+        text.rlike(DECIMAL_TEXT),
+        F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(
+            whole.try_cast("bigint")
+        ),
+    )
 
 
 def amount_is_number(raw: Column | str) -> Column:
@@ -102,15 +106,11 @@ def parse_order_time(raw: Column | str, load_time: _dt.datetime | str | None = N
     Missing, other or impossible text (``2024-02-30``) becomes ``load_time``.
     """
     text = nullify(_col(raw))
-    date_part = F.regexp_extract(text, ORDER_TIME_TEXT, 1)
-    clock_part = F.regexp_extract(text, ORDER_TIME_TEXT, 2)
-    fraction = F.regexp_extract(text, ORDER_TIME_TEXT, 3)
-    base = F.concat(
-        date_part, F.lit(" "), F.when(clock_part == "", F.lit("00:00:00")).otherwise(clock_part)
-    ).try_cast("timestamp_ntz")
-    rounded = F.when(
-        F.substring(fraction, 1, 1) >= F.lit("5"), base + F.expr("INTERVAL 1 SECOND")
-    ).otherwise(base)
+    # Once the pattern matched, every part sits at a fixed position.
+    clock = F.when(F.length(text) > 10, F.substring(text, 12, 8)).otherwise(F.lit("00:00:00"))
+    base = F.concat(F.substring(text, 1, 10), F.lit(" "), clock).try_cast("timestamp_ntz")
+    round_up = (F.substring(text, 20, 1) == F.lit(".")) & (F.substring(text, 21, 1) >= F.lit("5"))
+    rounded = F.when(round_up, base + F.expr("INTERVAL 1 SECOND")).otherwise(base)
     parsed = F.when(text.rlike(ORDER_TIME_TEXT), rounded)
     return F.coalesce(parsed, load_time_literal(load_time))
 

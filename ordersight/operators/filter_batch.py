@@ -22,6 +22,7 @@ from ordersight.operators.reports import (
     filter_bounds,
 )
 from ordersight.operators.skew import broadcast_if_small, hot_keys, salted_join
+from ordersight.session import checkpoint_dir
 
 BATCH_COLUMNS = (
     "filter_id",
@@ -91,6 +92,7 @@ def batch_report_rows(
     checkpointed, then the day bounds and the size checks are read.
     """
     # The bounds and the report both read the orders: materialise them once.
+    checkpoint_dir(orders.sparkSession)
     orders = orders.select("order_id", "customer_id", "total_amount", "order_date").checkpoint(
         eager=True
     )

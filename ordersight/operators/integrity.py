@@ -110,27 +110,17 @@ def _zero_row(**values) -> list:
     ]
 
 
-def import_summary(
-    raw_customers: DataFrame,
-    raw_orders: DataFrame,
-    order_cols: Sequence[str] = FILE_ORDER,
-) -> DataFrame:
-    """Import reconciliation: rows read, dropped for each reason and loaded.
+def customer_groups(raw_customers: DataFrame) -> DataFrame:
+    """Raw customer rows counted per parsed id (null ids are one group)."""
+    return raw_customers.groupBy(parse_customer_id("customer_id").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
 
-    customers_read = customers_no_id + customers_duplicate + customers_loaded and
-    orders_read = orders_incomplete + orders_duplicate + orders_unknown_customer +
-    orders_loaded. orphaned_orders is the quarantine's row count; rejected_orders is
-    orders_read - orders_loaded. Rows delivered twice verbatim count twice.
 
-    Each figure comes from a pre-aggregated frame; the single-row frames are unioned and
-    summed, so no cross join is needed to assemble the row.
-    """
-    # Customers: raw rows grouped by parsed id (null ids are one group).
-    cust_groups = raw_customers.groupBy(
-        parse_customer_id("customer_id").alias("customer_id")
-    ).agg(F.count(F.lit(1)).alias("rows"))
+def customer_counts(groups: DataFrame) -> DataFrame:
+    """Reconciliation figures of the customers, from :func:`customer_groups`."""
     has_id = F.col("customer_id").isNotNull()
-    cust_part = cust_groups.agg(
+    return groups.agg(
         *_zero_row(
             customers_read=F.sum("rows"),
             customers_no_id=F.coalesce(F.sum(F.when(~has_id, F.col("rows"))), F.lit(0)),
@@ -138,37 +128,82 @@ def import_summary(
             customers_loaded=F.count_if(has_id),
         )
     )
-    known_ids = cust_groups.where(has_id).select("customer_id")
 
-    # Orders read and incomplete, straight from the raw rows.
-    rows = order_rows(raw_orders, order_cols)
-    read_part = rows.agg(
+
+def order_id_groups(
+    raw_orders: DataFrame, known_ids: DataFrame, order_cols: Sequence[str] = FILE_ORDER
+) -> DataFrame:
+    """Raw order rows per parsed customer id: rows, incomplete rows and ``known``.
+
+    One row per distinct id (null ids are one group), so it is small next to the orders
+    and the join against the known ids sees one row per id.
+    """
+    per_id = (
+        order_rows(raw_orders, order_cols)
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(~F.col("complete")).alias("incomplete"),
+        )
+    )
+    flagged = per_id.join(known_ids.withColumn("_known", F.lit(True)), "customer_id", "left")
+    return flagged.withColumn("known", F.col("_known").isNotNull()).drop("_known")
+
+
+def order_row_counts(groups: DataFrame) -> DataFrame:
+    """orders_read, orders_incomplete and orphaned_orders from :func:`order_id_groups`."""
+    orphan = ~F.col("known")
+    return groups.agg(
         *_zero_row(
-            orders_read=F.count(F.lit(1)),
-            orders_incomplete=F.count_if(~F.col("complete")),
+            orders_read=F.sum("rows"),
+            orders_incomplete=F.sum("incomplete"),
+            orphaned_orders=F.coalesce(F.sum(F.when(orphan, F.col("rows"))), F.lit(0)),
         )
     )
-    # First complete copies, flagged known or unknown by a join on one row per order.
-    firsts = first_complete_orders(raw_orders, order_cols)
+
+
+def orphans_of(raw_orders: DataFrame, groups: DataFrame) -> DataFrame:
+    """Raw order rows whose parsed customer id is null or unknown, given the id groups."""
+    missing = groups.where(~F.col("known") & F.col("customer_id").isNotNull()).select(
+        F.col("customer_id").alias("_cid")
+    )
+    raw_cols = raw_orders.columns
+    parsed = raw_orders.withColumn("_cid", parse_customer_id("customer_id"))
+    unknown = join_dimension(parsed, missing, "_cid", "left_semi", raw_cols)
+    null_ids = parsed.where(F.col("_cid").isNull())
+    return unknown.unionByName(null_ids).drop("_cid")
+
+
+def flag_known(firsts: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """First copies with ``known``: whether their customer is among ``known_ids``."""
     flagged = join_dimension(
         firsts, known_ids.withColumn("_known", F.lit(True)), "customer_id", "left", ["order_id"]
     )
-    known = F.coalesce(F.col("_known"), F.lit(False))
-    first_part = flagged.agg(
+    return flagged.withColumn("known", F.coalesce(F.col("_known"), F.lit(False))).drop("_known")
+
+
+def first_copy_counts(flagged_firsts: DataFrame) -> DataFrame:
+    """orders_duplicate, orders_unknown_customer and orders_loaded from flagged first copies."""
+    known = F.col("known")
+    return flagged_firsts.agg(
         *_zero_row(
-            orders_duplicate=F.sum(F.col("copies") - 1),
+            orders_duplicate=F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)),
             orders_unknown_customer=F.count_if(~known),
             orders_loaded=F.count_if(known),
         )
     )
-    # Orphans: raw rows per parsed id, joined on one row per id.
-    per_id = _orders_by_customer(raw_orders)
-    orphan_part = per_id.join(known_ids, "customer_id", "left_anti").agg(
-        *_zero_row(orphaned_orders=F.sum("rows"))
-    )
 
-    parts = cust_part.unionByName(read_part).unionByName(first_part).unionByName(orphan_part)
-    summed = parts.agg(
+
+def combine_counts(*parts: DataFrame) -> DataFrame:
+    """Sum single-row partial reconciliations into the reconciliation row.
+
+    The parts are unioned and summed, so no cross join is needed to assemble the row.
+    rejected_orders is orders_read - orders_loaded.
+    """
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    summed = union.agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in RECONCILIATION_COLUMNS]
     )
     return summed.withColumn(
@@ -176,6 +211,28 @@ def import_summary(
     ).select(*RECONCILIATION_COLUMNS)
 
 
+def import_summary(
+    raw_customers: DataFrame,
+    raw_orders: DataFrame,
+    order_cols: Sequence[str] = FILE_ORDER,
+) -> DataFrame:
+    """Import reconciliation: rows read, dropped for each reason and loaded.
+
+    customers_read = customers_no_id + customers_duplicate + customers_loaded and
+    orders_read = orders_incomplete + orders_duplicate + orders_unknown_customer +
+    orders_loaded. orphaned_orders is the quarantine's row count; rejected_orders is
+    orders_read - orders_loaded. Rows delivered twice verbatim count twice.
+    """
+    groups = customer_groups(raw_customers)
+    known_ids = groups.where(F.col("customer_id").isNotNull()).select("customer_id")
+    firsts = flag_known(first_complete_orders(raw_orders, order_cols), known_ids)
+    return combine_counts(
+        customer_counts(groups),
+        order_row_counts(order_id_groups(raw_orders, known_ids, order_cols)),
+        first_copy_counts(firsts),
+    )
+
+
 CONSTRAINT_RULES = (
     ("customers", "primary_key_null"),
     ("customers", "primary_key_unique"),

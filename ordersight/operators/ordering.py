@@ -14,6 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.session import checkpoint_dir
+
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
 
 
@@ -32,6 +34,7 @@ def with_position(df: DataFrame, order_by: Sequence[Column], name: str = "positi
     """
     # Range partitioning samples its input and the checkpoint then computes it: keep the
     # input for the second pass instead of computing it twice.
+    checkpoint_dir(df.sparkSession)
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ordered = source.repartitionByRange(_parallelism(df), *order_by).sortWithinPartitions(
