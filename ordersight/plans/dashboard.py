@@ -89,6 +89,8 @@ def refresh(
     end_date, min_orders, total_spent, total_revenue, unique_customers, total_orders.
     An empty report gives 0.00, 0 and 0.
     """
+    # The bounds and the report both read the orders: keep them for the run.
+    orders = orders.persist(StorageLevel.MEMORY_AND_DISK)
     values = values or default_filter(orders)
     report = report_sql(spark, orders, customers, values).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -103,6 +105,7 @@ def refresh(
         kpis = reports.report_kpis(report).first()
     finally:
         report.unpersist()
+        orders.unpersist()
     return spark.createDataFrame(
         [
             (
