@@ -24,7 +24,7 @@ from ordersight.functions.parsing import (
     parse_customer_id,
     parse_order_time,
 )
-from ordersight.operators.skew import join_dimension
+from ordersight.operators.skew import hot_keys, join_dimension
 from ordersight.sources.tables import FILE_ORDER
 
 CUSTOMER_COLUMNS = ("customer_id", "customer_name")
@@ -126,6 +126,22 @@ def typed_orders(
     )
 
 
+def customer_hot_keys(raw_orders: DataFrame) -> DataFrame:
+    """Customers with more raw order rows than one task should take, for salted joins.
+
+    Counting raw rows per parsed customer id reads one column and aggregates map-side;
+    it bounds the number of first copies per customer, so it can stand in for counts of
+    the (far more expensive) deduplicated orders.
+    """
+    counts = (
+        raw_orders.select(parse_customer_id("customer_id").alias("customer_id"))
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    return hot_keys(counts, "customer_id", "_rows")
+
+
 def clean_orders(
     raw_orders: DataFrame,
     customers: DataFrame | None,
@@ -145,7 +161,12 @@ def clean_orders(
     firsts = first_complete_orders(raw_orders, order_cols)
     if customers is not None:
         firsts = join_dimension(
-            firsts, customers.select("customer_id"), "customer_id", "left_semi", ["order_id"]
+            firsts,
+            customers.select("customer_id"),
+            "customer_id",
+            "left_semi",
+            ["order_id"],
+            hot=customer_hot_keys(raw_orders),
         )
     typed = typed_orders(firsts, load_time)
     cols = list(ORDER_COLUMNS) + (["amount"] if keep_amount else [])

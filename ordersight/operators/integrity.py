@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ordersight.functions.nulls import nullify
 from ordersight.functions.parsing import exact_amount, parse_customer_id
 from ordersight.operators.cleaning import (
+    customer_hot_keys,
     first_complete_orders,
     first_customer_rows,
     order_rows,
@@ -174,10 +175,18 @@ def orphans_of(raw_orders: DataFrame, groups: DataFrame) -> DataFrame:
     return unknown.unionByName(null_ids).drop("_cid")
 
 
-def flag_known(firsts: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """First copies with ``known``: whether their customer is among ``known_ids``."""
+def flag_known(firsts: DataFrame, known_ids: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """First copies with ``known``: whether their customer is among ``known_ids``.
+
+    ``hot`` are the hot customers (see :func:`cleaning.customer_hot_keys`).
+    """
     flagged = join_dimension(
-        firsts, known_ids.withColumn("_known", F.lit(True)), "customer_id", "left", ["order_id"]
+        firsts,
+        known_ids.withColumn("_known", F.lit(True)),
+        "customer_id",
+        "left",
+        ["order_id"],
+        hot=hot,
     )
     return flagged.withColumn("known", F.coalesce(F.col("_known"), F.lit(False))).drop("_known")
 
@@ -225,7 +234,9 @@ def import_summary(
     """
     groups = customer_groups(raw_customers)
     known_ids = groups.where(F.col("customer_id").isNotNull()).select("customer_id")
-    firsts = flag_known(first_complete_orders(raw_orders, order_cols), known_ids)
+    firsts = flag_known(
+        first_complete_orders(raw_orders, order_cols), known_ids, customer_hot_keys(raw_orders)
+    )
     return combine_counts(
         customer_counts(groups),
         order_row_counts(order_id_groups(raw_orders, known_ids, order_cols)),

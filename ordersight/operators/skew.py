@@ -92,18 +92,23 @@ def join_dimension(
     how: str = "inner",
     salt_cols: Sequence[str] | None = None,
     rows_per_task: int | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join a fact table to a dimension with one row per key, salting the fact's hot keys.
 
-    The hot keys come from the fact's own key counts, a partial aggregate over the key
-    columns alone. ``salt_cols`` default to all non-key columns of the fact.
+    ``hot`` (from :func:`hot_keys`) may come from counts the caller has anyway, or from a
+    cheaper source than the fact (raw rows per key bound its rows per key). Without it the
+    hot keys come from the fact's own key counts, a partial aggregate over the key columns
+    alone; that reads the fact a second time, so pass ``hot`` when the fact is expensive.
+    ``salt_cols`` default to all non-key columns of the fact.
     """
     keys = _keys(key)
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    counts = fact.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = hot_keys(counts, keys, "_rows", rows_per_task)
+    if hot is None:
+        present = F.lit(True)
+        for k in keys:
+            present = present & F.col(k).isNotNull()
+        counts = fact.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        hot = hot_keys(counts, keys, "_rows", rows_per_task)
     cols = list(salt_cols) if salt_cols else [c for c in fact.columns if c not in keys]
     return salted_join(fact, dim, keys, hot, cols, how)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ordersight.operators import cleaning, filter_batch, integrity, repeat_model, reports
 from ordersight.plans import model_job
+from ordersight.session import materialize
 from ordersight.sources.shared import read_star_tables
 from ordersight.sources.tables import (
     read_customer_export,
@@ -39,11 +40,23 @@ def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_customer_export(spark, data_dir), read_order_export(spark, data_dir)
 
 
-def loaded_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(customers, orders) as the import would load them from the raw exports."""
+def loaded_tables(
+    spark: SparkSession, data_dir: str, materialized: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """(customers, orders) as the import would load them from the raw exports.
+
+    By default both are materialised once, as loaded tables would be: the reports built
+    on them branch several times (aggregate and join back, hot-key lists), and each
+    branch then scans the stored rows instead of cleaning the raw exports again. A
+    caller that reads the orders once passes ``materialized=False``.
+    """
     raw_customers, raw_orders = _raw(spark, data_dir)
     customers = cleaning.clean_customers(raw_customers)
+    if materialized:
+        customers = materialize(customers)
     orders = cleaning.clean_orders(raw_orders, customers, LOAD_TIME)
+    if materialized:
+        orders = materialize(orders)
     return customers, orders
 
 
@@ -59,7 +72,7 @@ def clean_customers_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loaded_tables(spark, data_dir)[1]
+    return loaded_tables(spark, data_dir, materialized=False)[1]
 
 
 def clean_orders_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +115,7 @@ def case_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.filter_bounds(loaded_tables(spark, data_dir)[1])
+    return reports.filter_bounds(loaded_tables(spark, data_dir, materialized=False)[1])
 
 
 def orders_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +242,8 @@ def filter_bounds_shared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repeat_model.customer_features(loaded_tables(spark, data_dir)[1])
+    orders = loaded_tables(spark, data_dir, materialized=False)[1]
+    return repeat_model.customer_features(orders)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
 
 
+def materialize(df):
+    """Write ``df`` to the reliable checkpoint folder and return a DataFrame reading it.
+
+    Used before a result fans out into several branches (aggregate and join back, hot-key
+    lists, bounds then report): each branch then scans the stored rows instead of
+    recomputing the whole plan that produced them.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run's output."""
     base = checkpoint_dir(spark).rstrip("/")

@@ -179,14 +179,28 @@ def test_report_plan_has_no_python_and_no_global_window(spark, sf0001):
 
 def test_pipeline_with_salting_active_gives_same_rows(spark, sf0001, monkeypatch):
     from conftest import assert_same_rows
-    from ordersight.operators import skew
-
-    names = ["clean_orders", "orphan_orders", "import_summary", "orders_in_range", "report_kpis"]
-    plain = {n: [r.asDict() for r in getattr(Q, n)(spark, sf0001).collect()] for n in names}
+    from ordersight.operators import cleaning, integrity, skew
+    from ordersight.sources.tables import read_customer_export, read_order_export
+
+    raw_c, raw_o = read_customer_export(spark, sf0001), read_order_export(spark, sf0001)
+
+    def build():
+        customers = cleaning.clean_customers(raw_c)
+        orders = cleaning.clean_orders(raw_o, customers, Q.LOAD_TIME)
+        return {
+            "orders": orders,
+            "orphans": integrity.orphan_orders(raw_o, customers),
+            "summary": integrity.import_summary(raw_c, raw_o),
+            "in_range": reports.orders_in_range(
+                orders, customers, dt.date(2024, 1, 1), dt.date(2024, 12, 31)
+            ),
+            "report": reports.report_rows(
+                orders, customers, dt.date(2024, 1, 1), dt.date(2024, 12, 31), 2
+            ),
+        }
+
+    plain = {k: [r.asDict() for r in v.collect()] for k, v in build().items()}
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
-    for n in names:
-        df = getattr(Q, n)(spark, sf0001)
-        plan = _plan(df)
-        salted = [r.asDict() for r in df.collect()]
-        assert_same_rows(salted, plain[n], df.columns)
-        assert "_salt" in plan
+    for k, df in build().items():
+        assert "_salt" in _plan(df)
+        assert_same_rows([r.asDict() for r in df.collect()], plain[k], df.columns)
