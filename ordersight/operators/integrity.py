@@ -22,7 +22,7 @@ from ordersight.operators.cleaning import (
     first_customer_rows,
     order_rows,
 )
-from ordersight.operators.skew import join_dimension
+from ordersight.operators.skew import hot_keys, join_dimension
 from ordersight.sources.tables import FILE_ORDER
 
 INT_MIN = -2147483648
@@ -73,13 +73,25 @@ def orphan_orders(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
     occur. The join key is the missing-id list, which is pre-aggregated and so has one
     row per missing id.
     """
-    missing = missing_customer_ids(raw_orders, customers).select(
-        F.col("customer_id").alias("_cid")
-    )
+    per_id = _orders_by_customer(raw_orders)
+    missing = per_id.join(customers.select("customer_id"), "customer_id", "left_anti")
+    return _rows_of_missing_ids(raw_orders, missing, per_id)
+
+
+def _rows_of_missing_ids(raw_orders: DataFrame, missing: DataFrame, per_id: DataFrame) -> DataFrame:
+    """Raw rows whose parsed id is null or listed in ``missing`` (customer_id column).
+
+    ``per_id`` holds raw row counts per parsed id (column ``rows``); its largest ids are
+    the hot keys of the semi-join, so no further pass over the raw rows is needed.
+    """
     raw_cols = raw_orders.columns
     parsed = raw_orders.withColumn("_cid", parse_customer_id("customer_id"))
+    listed = missing.where(F.col("customer_id").isNotNull()).select(
+        F.col("customer_id").alias("_cid")
+    )
+    hot = hot_keys(per_id.withColumnRenamed("customer_id", "_cid"), "_cid", "rows")
+    unknown = join_dimension(parsed, listed, "_cid", "left_semi", raw_cols, hot=hot)
     # Null ids never match an equi-join, so they are selected directly.
-    unknown = join_dimension(parsed, missing.where(F.col("_cid").isNotNull()), "_cid", "left_semi", raw_cols)
     null_ids = parsed.where(F.col("_cid").isNull())
     return unknown.unionByName(null_ids).drop("_cid")
 
@@ -165,14 +177,8 @@ def order_row_counts(groups: DataFrame) -> DataFrame:
 
 def orphans_of(raw_orders: DataFrame, groups: DataFrame) -> DataFrame:
     """Raw order rows whose parsed customer id is null or unknown, given the id groups."""
-    missing = groups.where(~F.col("known") & F.col("customer_id").isNotNull()).select(
-        F.col("customer_id").alias("_cid")
-    )
-    raw_cols = raw_orders.columns
-    parsed = raw_orders.withColumn("_cid", parse_customer_id("customer_id"))
-    unknown = join_dimension(parsed, missing, "_cid", "left_semi", raw_cols)
-    null_ids = parsed.where(F.col("_cid").isNull())
-    return unknown.unionByName(null_ids).drop("_cid")
+    missing = groups.where(~F.col("known")).select("customer_id")
+    return _rows_of_missing_ids(raw_orders, missing, groups)
 
 
 def flag_known(firsts: DataFrame, known_ids: DataFrame, hot: DataFrame | None = None) -> DataFrame:
