@@ -184,34 +184,43 @@ SELECT customers_read, customers_no_id,
        orders_read - (SELECT count(*) FROM clean_orders) AS rejected_orders
 FROM cust, ords, firsts"""
 
-CONSTRAINT_REPORT_SQL = f"""{_CLEAN}
-SELECT 'customers' AS table_name, 'primary_key_null' AS rule,
-       (SELECT count(*) FROM clean_customers WHERE customer_id IS NULL) AS violations
+def _constraint_report(customers: str, orders: str) -> str:
+    return f"""SELECT 'customers' AS table_name, 'primary_key_null' AS rule,
+       (SELECT count(*) FROM {customers} WHERE customer_id IS NULL) AS violations
 UNION ALL SELECT 'customers', 'primary_key_unique',
-       (SELECT count(*) - count(DISTINCT customer_id) FROM clean_customers)
+       (SELECT count(*) - count(DISTINCT customer_id) FROM {customers})
 UNION ALL SELECT 'customers', 'id_range',
-       (SELECT count(*) FROM clean_customers
+       (SELECT count(*) FROM {customers}
         WHERE customer_id < -2147483648 OR customer_id > 2147483647)
 UNION ALL SELECT 'customers', 'name_length',
-       (SELECT count(*) FROM clean_customers WHERE length(customer_name) > 255)
+       (SELECT count(*) FROM {customers} WHERE length(customer_name) > 255)
 UNION ALL SELECT 'orders', 'order_id_null',
-       (SELECT count(*) FROM clean_orders_wide WHERE order_id IS NULL)
+       (SELECT count(*) FROM {orders} WHERE order_id IS NULL)
 UNION ALL SELECT 'orders', 'order_id_unique',
-       (SELECT count(*) - count(DISTINCT order_id) FROM clean_orders_wide)
+       (SELECT count(*) - count(DISTINCT order_id) FROM {orders})
 UNION ALL SELECT 'orders', 'order_id_length',
-       (SELECT count(*) FROM clean_orders_wide WHERE length(order_id) > 10)
+       (SELECT count(*) FROM {orders} WHERE length(order_id) > 10)
 UNION ALL SELECT 'orders', 'amount_null',
-       (SELECT count(*) FROM clean_orders_wide WHERE amount IS NULL)
+       (SELECT count(*) FROM {orders} WHERE amount IS NULL)
 UNION ALL SELECT 'orders', 'amount_range',
-       (SELECT count(*) FROM clean_orders_wide WHERE abs(amount) >= 100000000)
+       (SELECT count(*) FROM {orders} WHERE abs(amount) >= 100000000)
 UNION ALL SELECT 'orders', 'order_date_null',
-       (SELECT count(*) FROM clean_orders_wide WHERE order_date IS NULL)
+       (SELECT count(*) FROM {orders} WHERE order_date IS NULL)
 UNION ALL SELECT 'orders', 'customer_id_range',
-       (SELECT count(*) FROM clean_orders_wide
+       (SELECT count(*) FROM {orders}
         WHERE customer_id < -2147483648 OR customer_id > 2147483647)
 UNION ALL SELECT 'orders', 'foreign_key',
-       (SELECT count(*) FROM clean_orders_wide
-        WHERE customer_id NOT IN (SELECT customer_id FROM clean_customers))"""
+       (SELECT count(*) FROM {orders}
+        WHERE customer_id NOT IN (SELECT customer_id FROM {customers}))"""
+
+
+CONSTRAINT_REPORT_SQL = f"{_CLEAN} {_constraint_report('clean_customers', 'clean_orders_wide')}"
+
+# A second import of the same exports: stored rows plus the same rows again.
+RELOAD_GUARD_SQL = f"""{_CLEAN},
+all_customers AS (SELECT * FROM clean_customers UNION ALL SELECT * FROM clean_customers),
+all_orders AS (SELECT * FROM clean_orders_wide UNION ALL SELECT * FROM clean_orders_wide)
+{_constraint_report('all_customers', 'all_orders')}"""
 
 FILTER_BOUNDS_SQL = f"""{_CLEAN}
 SELECT min(order_date) AS min_date, max(order_date) AS max_date,
@@ -364,3 +373,67 @@ SELECT min(order_date) AS min_date, max(order_date) AS max_date,
        (SELECT max(n) FROM (SELECT count(*) AS n FROM clean_orders GROUP BY customer_id))
          AS max_orders
 FROM clean_orders"""
+
+
+def _features(orders: str = "clean_orders") -> str:
+    return f"""SELECT customer_id, count(*) AS total_orders,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(count(*) > 1 AS INTEGER) AS is_repeat
+FROM {orders} GROUP BY customer_id"""
+
+
+CUSTOMER_FEATURES_SQL = f"{_CLEAN} {_features()}"
+
+_SPLIT = f"""{_CLEAN},
+features AS ({_features()}),
+split AS (
+  SELECT *, substr(md5('42:' || CAST(customer_id AS VARCHAR)), 1, 8) AS split_hash,
+         substr(md5('42:' || CAST(customer_id AS VARCHAR)), 1, 8) < '33333333' AS is_test
+  FROM features
+)"""
+
+TRAIN_TEST_SPLIT_SQL = f"{_SPLIT} SELECT customer_id, split_hash, is_test FROM split"
+
+TRAINING_GUARD_SQL = f"""{_SPLIT}
+SELECT count(*) AS customers,
+       count(*) FILTER (WHERE is_repeat = 1) AS repeat_customers,
+       count(*) FILTER (WHERE NOT is_test) AS train_rows,
+       count(*) FILTER (WHERE NOT is_test AND is_repeat = 1) AS train_repeat,
+       count(*) >= 50
+         AND count(*) FILTER (WHERE NOT is_test AND is_repeat = 1) > 0
+         AND count(*) FILTER (WHERE NOT is_test AND is_repeat = 1)
+             < count(*) FILTER (WHERE NOT is_test) AS can_train
+FROM split"""
+
+SCALED_FEATURES_SQL = f"""{_SPLIT},
+stats AS (
+  SELECT avg(total_orders::DOUBLE) AS m1,
+         CASE WHEN stddev_pop(total_orders::DOUBLE) = 0 THEN 1
+              ELSE stddev_pop(total_orders::DOUBLE) END AS s1,
+         avg(total_revenue::DOUBLE) AS m2,
+         CASE WHEN stddev_pop(total_revenue::DOUBLE) = 0 THEN 1
+              ELSE stddev_pop(total_revenue::DOUBLE) END AS s2
+  FROM split WHERE NOT is_test
+)
+SELECT customer_id, is_test, (total_orders - m1) / s1 AS z_orders,
+       (total_revenue::DOUBLE - m2) / s2 AS z_revenue
+FROM split, stats"""
+
+CUSTOMER_FEATURES_SHARED_1996_SQL = f"""{_STAR_CLEAN},
+orders_1996 AS (
+  SELECT * FROM clean_orders
+  WHERE order_date >= TIMESTAMP '1996-01-01 00:00:00'
+    AND order_date < TIMESTAMP '1997-01-01 00:00:00'
+)
+{_features("orders_1996")}"""
+
+# The incremental import ends with exactly the batch results.
+STREAM_CLEAN_ORDERS_SQL = CLEAN_ORDERS_SQL
+STREAM_ORPHAN_QUARANTINE_SQL = ORPHAN_ORDERS_SQL
+STREAM_IMPORT_SUMMARY_SQL = IMPORT_SUMMARY_SQL
+STREAM_CUSTOMER_FEATURES_SQL = CUSTOMER_FEATURES_SQL
+STREAM_DAILY_REVENUE_SQL = f"""{_CLEAN}
+SELECT CAST(order_date AS DATE) AS date,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_amount,
+       count(*) AS order_count
+FROM clean_orders GROUP BY 1"""
