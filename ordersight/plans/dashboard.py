@@ -1,9 +1,8 @@
 """The dashboard refresh: default filters, the filtered-orders report and its outputs.
 
-The report is a parameterised Spark SQL statement: filter values are bound by name
-(``:start_date``, ``:end_date``, ``:min_orders``, ``:total_spent``) and the tables are
-passed as DataFrames, so no text is spliced into the query and no global view is
-registered. The detail grid, the top ten names and the daily series are written as
+The report's filter is bound by name in parameterised Spark SQL (``:start_date``,
+``:end_date``, ``:min_orders``, ``:total_spent``) and the tables are passed as DataFrames,
+so no text is spliced into a query and no global view is registered. The detail grid, the top ten names and the daily series are written as
 report outputs; the returned row holds the parameters used and the headline figures.
 """
 
@@ -17,28 +16,29 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.operators import reports
+from ordersight.operators.skew import hot_keys, salted_join
+
+# Orders within the range of whole days, both ends inclusive.
+IN_RANGE_ORDERS_SQL = """
+SELECT order_id, order_date, total_amount, customer_id
+FROM {orders}
+WHERE order_date >= CAST(CAST(:start_date AS DATE) AS TIMESTAMP_NTZ)
+  AND order_date < CAST(date_add(CAST(:end_date AS DATE), 1) AS TIMESTAMP_NTZ)
+"""
 
-# In-range orders of customers meeting both thresholds within the range, per customer id.
-FILTERED_ORDERS_SQL = """
-WITH in_range AS (
-  SELECT order_id, order_date, total_amount, customer_id
-  FROM {orders}
-  WHERE order_date >= CAST(CAST(:start_date AS DATE) AS TIMESTAMP_NTZ)
-    AND order_date < CAST(date_add(CAST(:end_date AS DATE), 1) AS TIMESTAMP_NTZ)
-),
-qualifying AS (
+# Customers meeting both thresholds on their in-range totals, with their names.
+QUALIFYING_CUSTOMERS_SQL = """
+SELECT q.customer_id, c.customer_name, q.order_count, q.total_spent
+FROM (
   SELECT customer_id,
          count(*) AS order_count,
          CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_spent
-  FROM in_range
+  FROM {in_range}
   GROUP BY customer_id
   HAVING count(*) >= :min_orders
      AND CAST(sum(total_amount) AS DECIMAL(20,2)) >= CAST(:total_spent AS DECIMAL(20,2))
-)
-SELECT i.order_id, i.order_date, i.total_amount, c.customer_name, q.total_spent, q.order_count
-FROM in_range i
-JOIN qualifying q ON i.customer_id = q.customer_id
-JOIN {customers} c ON c.customer_id = i.customer_id
+) q
+JOIN {customers} c ON c.customer_id = q.customer_id
 """
 
 
@@ -71,8 +71,20 @@ def default_filter(orders: DataFrame) -> FilterValues:
 def report_sql(
     spark: SparkSession, orders: DataFrame, customers: DataFrame, values: FilterValues
 ) -> DataFrame:
-    """The filtered-orders report rows from the parameterised SQL statement."""
-    return spark.sql(FILTERED_ORDERS_SQL, args=values.args(), orders=orders, customers=customers)
+    """The filtered-orders report rows, with the filter bound by name in SQL.
+
+    The in-range orders and the qualifying customers (one row each) come from the two
+    parameterised statements; the orders are joined back to their customer with hot
+    customers salted over several tasks.
+    """
+    args = values.args()
+    in_range = spark.sql(IN_RANGE_ORDERS_SQL, args=args, orders=orders)
+    qualifying = spark.sql(
+        QUALIFYING_CUSTOMERS_SQL, args=args, in_range=in_range, customers=customers
+    )
+    hot = hot_keys(qualifying, "customer_id", "order_count")
+    joined = salted_join(in_range, qualifying, "customer_id", hot, ["order_id"], "inner")
+    return joined.select(*reports.REPORT_COLUMNS)
 
 
 def refresh(

@@ -124,12 +124,12 @@ def orders_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers, orders = loaded_tables(spark, data_dir)
+    customers, orders = loaded_tables(spark, data_dir, materialized=False)
     return reports.customer_range_stats(orders, customers, REPORT_START, REPORT_END)
 
 
 def qualifying_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers, orders = loaded_tables(spark, data_dir)
+    customers, orders = loaded_tables(spark, data_dir, materialized=False)
     return reports.qualifying_customers(
         orders, customers, REPORT_START, REPORT_END, REPORT_MIN_ORDERS, REPORT_TOTAL_SPENT
     )
@@ -173,7 +173,8 @@ def order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _batch_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    customers, orders = loaded_tables(spark, data_dir)
+    # The batch operator materialises the orders itself.
+    customers, orders = loaded_tables(spark, data_dir, materialized=False)
     filters = read_report_filters(spark, data_dir)
     return filters, filter_batch.batch_report_rows(filters, orders, customers)
 
