@@ -97,7 +97,7 @@ def refresh(
     """Run the dashboard for ``values`` (default: :func:`default_filter`) and write outputs.
 
     Writes ``order_detail`` (numbered by order count, newest first), ``top_customers``
-    and ``daily_revenue`` as Parquet under ``output_dir``. Returns one row: start_date,
+    and ``daily_revenue`` as Parquet under ``output_dir``, which must not hold them yet. Returns one row: start_date,
     end_date, min_orders, total_spent, total_revenue, unique_customers, total_orders.
     An empty report gives 0.00, 0 and 0.
     """
@@ -107,11 +107,12 @@ def refresh(
     report = report_sql(spark, orders, customers, values).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         detail = reports.order_detail(report)
-        detail.write.mode("overwrite").parquet(f"{output_dir}/order_detail")
-        reports.top_customers(report).write.mode("overwrite").parquet(
+        # Outputs go to new folders; an existing one is an error, never replaced.
+        detail.write.mode("errorifexists").parquet(f"{output_dir}/order_detail")
+        reports.top_customers(report).write.mode("errorifexists").parquet(
             f"{output_dir}/top_customers"
         )
-        reports.daily_revenue(report).orderBy("date").write.mode("overwrite").parquet(
+        reports.daily_revenue(report).orderBy("date").write.mode("errorifexists").parquet(
             f"{output_dir}/daily_revenue"
         )
         kpis = reports.report_kpis(report).first()
