@@ -154,3 +154,28 @@ def test_date_literal_types(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 12, 31, 23, 59, 59),)], "order_date timestamp_ntz")
     assert reports.in_range(df, dt.date(2024, 1, 1), dt.date(2024, 12, 31)).count() == 1
     assert reports.in_range(df, dt.date(2025, 1, 1), dt.date(2025, 1, 1)).count() == 0
+
+
+def test_incremental_import_resumes_after_stop(spark, sf0001, scratch):
+    import time
+
+    cpath, opath = _stage(spark, sf0001, os.path.join(scratch, "landing"), reverse=False)
+    job = IncrementalImport(os.path.join(scratch, "inc"))
+    queries = job.start(spark, cpath, opath, files_per_batch=3, processing_time="100 milliseconds")
+    deadline = time.time() + 120
+    while time.time() < deadline:
+        progress = [q.lastProgress for q in queries]
+        if all(p is not None and p["batchId"] >= 1 for p in progress):
+            break
+        time.sleep(0.2)
+    for q in queries:
+        q.stop()
+    assert job.orders(spark, LOAD).count() < Q.clean_orders(spark, sf0001).count()
+    job.run_available(spark, cpath, opath, files_per_batch=3)
+    pairs = [
+        (job.orders(spark, LOAD), Q.clean_orders(spark, sf0001)),
+        (job.quarantine(spark), Q.orphan_orders(spark, sf0001)),
+        (job.summary(spark), Q.import_summary(spark, sf0001)),
+    ]
+    for got, want in pairs:
+        assert_same_rows(rows(got), rows(want), want.columns)
