@@ -179,3 +179,20 @@ def test_incremental_import_resumes_after_stop(spark, sf0001, scratch):
     ]
     for got, want in pairs:
         assert_same_rows(rows(got), rows(want), want.columns)
+
+
+def test_catalog_views_and_named_parameters(spark, sf0001, scratch):
+    from ordersight.plans.catalog import register_loaded_tables
+
+    raw_c, raw_o = read_customer_export(spark, sf0001), read_order_export(spark, sf0001)
+    root = os.path.join(scratch, "target")
+    assert register_loaded_tables(spark, root, "shop_test") == []
+    ij.import_exports(spark, raw_c, raw_o, root, load_time=LOAD)
+    assert len(register_loaded_tables(spark, root, "shop_test")) == 1
+    got = spark.sql(
+        "SELECT count(*) AS n FROM shop_test.orders o JOIN shop_test.customers c "
+        "USING (customer_id) WHERE o.order_date >= :start AND o.order_date < :end",
+        args={"start": dt.datetime(2024, 1, 1), "end": dt.datetime(2025, 1, 1)},
+    ).first().n
+    customers, orders = Q.loaded_tables(spark, sf0001, materialized=False)
+    assert got == reports.orders_in_range(orders, customers, dt.date(2024, 1, 1), dt.date(2024, 12, 31)).count()
