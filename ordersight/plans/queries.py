@@ -5,7 +5,9 @@
 variants, ``customer`` and ``orders``. Each function builds its result from those tables
 with the operators of :mod:`ordersight.operators` and returns a DataFrame.
 
-Fixed parameters used by the queries below (the standard report of a calendar year):
+The report queries use a standard report (calendar year 2024, two or more orders and
+250.00 spent) and the star-schema variants the calendar year 1996; the constants below
+hold these parameters and the fixed load time that makes runs reproducible.
 """
 
 from __future__ import annotations

@@ -1,0 +1 @@
+"""Incremental import on Structured Streaming: loaded tables kept current as files arrive."""
