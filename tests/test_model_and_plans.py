@@ -204,3 +204,18 @@ def test_pipeline_with_salting_active_gives_same_rows(spark, sf0001, monkeypatch
     for k, df in build().items():
         assert "_salt" in _plan(df)
         assert_same_rows([r.asDict() for r in df.collect()], plain[k], df.columns)
+
+
+def test_raw_exports_are_not_rescanned_per_branch(spark, sf0001):
+    customers, orders = Q.loaded_tables(spark, sf0001, materialized=False)
+    orders.collect()
+    executed = orders._jdf.queryExecution().executedPlan().toString()
+    final = executed.split("== Initial Plan ==")[0]
+    scans = [line for line in final.split("\n") if "FileScan parquet" in line]
+    # Main pass plus at most the one-column count of hot customers; customers once.
+    assert 1 <= sum("order_export" in line for line in scans) <= 2
+    assert sum("customer_export" in line for line in scans) == 1
+    report = Q.report_kpis(spark, sf0001)
+    report.collect()
+    executed = report._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" not in executed
