@@ -155,16 +155,22 @@ def _z_name(feature: str) -> str:
     return {"total_orders": "z_orders", "total_revenue": "z_revenue"}.get(feature, f"z_{feature}")
 
 
-def fit(split: DataFrame, features: Sequence[str] = FEATURES, tol: float = 1e-12) -> RepeatModel:
+def fit(
+    split: DataFrame,
+    features: Sequence[str] = FEATURES,
+    tol: float = 1e-12,
+    train_rows: int | None = None,
+) -> RepeatModel:
     """Fit the penalised logistic regression on the training rows of ``split``.
 
     ``split`` has the feature columns, is_repeat and is_test. The caller checks the
-    guard first. MLlib's distributed L-BFGS does the optimisation.
+    guard first and may pass its training row count. MLlib's distributed L-BFGS does the
+    optimisation.
     """
     features = tuple(features)
     means, devs = scaling_stats(split, features)
     train = scaled(split.where(~F.col("is_test")), means, devs, features)
-    n_train = train.count()
+    n_train = train_rows if train_rows is not None else train.count()
     assembler = VectorAssembler(inputCols=[_z_name(f) for f in features], outputCol="z")
     data = assembler.transform(train).select(
         "z", F.col("is_repeat").cast("double").alias("label")

@@ -13,8 +13,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution with skew-join splitting and
-# partition coalescing, UTC session time, and ANSI SQL.
+# partition coalescing, UTC session time, ANSI SQL, and removal of checkpoint files once
+# the DataFrames that wrote them are gone (reports materialise their inputs).
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
