@@ -29,8 +29,9 @@ def with_position(df: DataFrame, order_by: Sequence[Column], name: str = "positi
     """Add ``name`` numbering the rows 1..n in ``order_by`` order.
 
     ``order_by`` must be a total order (end it with a unique column) for the numbering to
-    be deterministic. Runs two small jobs: the checkpoint and the per-partition counts.
-    The checkpoint goes to the session's reliable checkpoint directory.
+    be deterministic. Runs three jobs: the range-partition sample, the checkpoint and the
+    per-partition counts (one number per partition reaches the driver). The checkpoint
+    goes to the session's reliable checkpoint directory.
     """
     # Range partitioning samples its input and the checkpoint then computes it: keep the
     # input for the second pass instead of computing it twice.
