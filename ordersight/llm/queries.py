@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from ordersight.llm import (
     byte_bpe,
+    edit_join,
     hyperdimensional_language,
+    importance_quality,
+    language_model,
     quotient_filter,
     secret_scan,
     simhash_trees,
+    template_leaks,
     text_density,
 )
 
@@ -105,3 +109,49 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     found = text_density.extract(pages, "html", into="text")
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the numbers of its lines that repeat an earlier line."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = edit_join.repeated_lines(docs)
+    lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines")
+    return docs.select("doc_id", lines).join(found, "doc_id", "left").select(
+        "doc_id", "n_lines", F.coalesce("lines", F.array().cast("array<int>")).alias("repeated_lines")
+    )
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model of four of five folds of the documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = language_model.train(docs.where(fold("doc_id") != 1), "text")
+    found = language_model.score(docs, "doc_id", "text", model)
+    return found.select(
+        "doc_id",
+        (fold("doc_id") == 1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"),
+        F.col("word_score").alias("base_score"),
+        "score",
+    )
+
+
+def wanted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which labelled documents are of the wanted kind: good and not toxic."""
+    labels = read_table(spark, data_dir, "labels")
+    wanted = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    return labels.select("doc_id", wanted.alias("wanted"))
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance weight, and whether it is drawn."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = importance_quality.fit(docs, wanted_labels(spark, data_dir))
+    return importance_quality.resample(docs, model)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items in each document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return template_leaks.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
