@@ -15,9 +15,9 @@ lines recur by chance. Null and empty texts have no lines that count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 
 from ordersight.llm.components import connected_components
 from ordersight.llm.frequency_filter import build_filter
+from ordersight.llm.runs import whole_runs
 from ordersight.session import materialize
 
 # Lines that share a segment are compared in blocks of this many, each pair of blocks by itself.
 BLOCK = 256
 HASH_SEED = 42
+_hash = xxhash.xxh64_intdigest
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -38,32 +40,30 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
     return list(zip(cuts, cuts[1:]))
 
 
-def index_keys(line: str, edits: int) -> list[int]:
-    return [
-        _key(len(line), i, line[start:end]) for i, (start, end) in enumerate(segments(len(line), edits))
-    ]
+@lru_cache(maxsize=20_000)
+def places(length: int, edits: int) -> list[tuple[int, int, int]]:
+    """What to take of a line of this length: start, end and kind of each part.
 
-
-def probe_keys(line: str, edits: int) -> list[int]:
-    """Keys of the substrings that a line of the same length or shorter may hold as a segment.
-
-    Edits left of a segment move it; those to its right must make up for the rest of the
-    difference in length. This bounds the places worth a probe.
+    The first ``edits + 1`` are its own segments, for the index. The
+    others are the substrings that a line of the same length or shorter may hold as a segment:
+    edits left of a segment move it, and those to its right must make up for the rest of the
+    difference in length. A kind stands for a length and a segment's number.
     """
-    keys = []
-    for shorter in range(min(edits, len(line) - edits - 1) + 1):
-        length = len(line) - shorter
-        for i, (start, end) in enumerate(segments(length, edits)):
+    found = [(s, e, length * 64 + i) for i, (s, e) in enumerate(segments(length, edits))]
+    for shorter in range(min(edits, length - edits - 1) + 1):
+        for i, (start, end) in enumerate(segments(length - shorter, edits)):
             least = max(-i, shorter - (edits - i))
             most = min(i, shorter + edits - i)
             for move in range(least, most + 1):
-                if 0 <= start + move and end + move <= len(line) and (shorter or move):
-                    keys.append(_key(length, i, line[start + move : end + move]))
-    return keys
+                if 0 <= start + move and end + move <= length and (shorter or move):
+                    found.append((start + move, end + move, (length - shorter) * 64 + i))
+    return found
 
 
-def _key(length: int, segment: int, part: str) -> int:
-    return xxhash.xxh64_intdigest(part.encode("utf-8", "replace"), length * 64 + segment)
+def part_keys(line: str, edits: int) -> list[int]:
+    """Hashes of the line's parts, in the order of :func:`places`."""
+    letters = line.encode("utf-32-le", "replace")
+    return [_hash(letters[4 * s : 4 * e], kind) for s, e, kind in places(len(line), edits)]
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -108,20 +108,6 @@ def _common(a: str, b: str, part) -> int:
     return at
 
 
-def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-    """The rows of each value of the first column with more than one, from sorted rows."""
-    left = pd.DataFrame()
-    for batch in batches:
-        rows = pd.concat([left, batch.to_pandas()], ignore_index=True)
-        keys = rows.iloc[:, 0].to_numpy()
-        ends = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1] if len(rows) else [0]
-        for i in np.flatnonzero(np.diff(ends) > 1):
-            yield rows.iloc[ends[i] : ends[i + 1]]
-        left = rows.iloc[ends[-1] :]
-    if len(left) > 1:
-        yield left
-
-
 def counted_lines(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
     """Rows ``doc, at, line`` for the lines that are long enough."""
     lines = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
@@ -137,43 +123,50 @@ def linked_lines(docs: DataFrame, text: str, edits: int, least: int) -> DataFram
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            keys, lines, indexed = [], [], []
+            keys, lines, sizes = [], [], []
             for value in batch.column(0):
                 for line in value.as_py().split("\n"):
                     if len(line) < max(least, edits + 1) or (name := _name(line)) in seen:
                         continue
                     seen.add(name)
-                    own, probes = index_keys(line, edits), probe_keys(line, edits)
-                    keys += own + probes
-                    lines += [name] * (len(own) + len(probes))
-                    indexed += [True] * len(own) + [False] * len(probes)
+                    parts = part_keys(line, edits)
+                    keys += parts
+                    lines.append(name)
+                    sizes.append(len(parts))
+            lines, sizes = np.array(lines, np.uint64).view(np.int64), np.array(sizes, np.int64)
+            number = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             yield pa.record_batch(
                 [
                     pa.array(np.array(keys, np.uint64).view(np.int64)),
-                    pa.array(np.array(lines, np.uint64).view(np.int64)),
-                    pa.array(indexed, pa.bool_()),
+                    pa.array(np.repeat(lines, sizes)),
+                    pa.array(number <= edits),
                 ],
                 ["key", "line", "indexed"],
             )
 
     def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in runs(batches):
-            lines = np.unique(rows["line"].to_numpy())
-            if len(lines) < 2 or not rows["indexed"].any():
-                continue
-            blocks = [lines[i : i + BLOCK] for i in range(0, len(lines), BLOCK)]
-            for i, block in enumerate(blocks):
-                for other in blocks[i + 1 :] or ([] if i else [block[:0]]):
-                    members = np.concatenate([block, other])
-                    group = xxhash.xxh64_intdigest(members.tobytes(), HASH_SEED)
-                    groups = np.full(len(members), group, np.uint64).view(np.int64)
-                    yield pa.record_batch([pa.array(groups), pa.array(members)], ["group", "line"])
+        for (_, lines, indexed), starts in whole_runs(batches):
+            differ = np.minimum.reduceat(lines, starts) != np.maximum.reduceat(lines, starts)
+            differ &= np.logical_or.reduceat(indexed, starts)
+            ends = np.r_[starts[1:], len(lines)]
+            for run in np.flatnonzero(differ):
+                yield from blocks(np.unique(lines[starts[run] : ends[run]]))
+
+    def blocks(lines: np.ndarray) -> Iterator[pa.RecordBatch]:
+        parts = [lines[i : i + BLOCK] for i in range(0, len(lines), BLOCK)]
+        for i, part in enumerate(parts):
+            for other in parts[i + 1 :] or ([] if i else [part[:0]]):
+                members = np.concatenate([part, other])
+                group = xxhash.xxh64_intdigest(members.tobytes(), HASH_SEED)
+                groups = np.full(len(members), group, np.uint64).view(np.int64)
+                yield pa.record_batch([pa.array(groups), pa.array(members)], ["group", "line"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in runs(batches):
-            if links := _links(list(zip(rows["line"], rows["text"])), edits):
-                ends = np.array(links, np.int64)
-                yield pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+        for (_, lines, words), starts in whole_runs(batches):
+            for start, end in zip(starts, np.r_[starts[1:], len(lines)]):
+                if links := _links(list(zip(lines[start:end].tolist(), words[start:end])), edits):
+                    ends = np.array(links, np.int64)
+                    yield pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
     texts = docs.select(text).where(F.col(text).isNotNull())
     keys = texts.mapInArrow(keyed, "key long, line long, indexed boolean")

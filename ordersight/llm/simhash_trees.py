@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm.components import connected_components
+from ordersight.llm.runs import whole_runs
 from ordersight.session import materialize
 
 HASH_SEED = 42
@@ -103,25 +104,6 @@ def shard_links(values: list[int], radius: int) -> list[tuple[int, int]]:
     return [(v, top) for v in values if (top := find(v)) != v]
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The fingerprints of each shard with more than one, from rows sorted by shard."""
-    shard, values = np.empty(0, np.int64), np.empty(0, np.int64)
-    for batch in batches:
-        shard = np.concatenate([shard, batch.column(0).to_numpy(zero_copy_only=False)])
-        values = np.concatenate([values, batch.column(1).to_numpy(zero_copy_only=False)])
-        ends = np.flatnonzero(shard[1:] != shard[:-1]) + 1
-        if len(ends):
-            yield from _split(values[: ends[-1]], ends[:-1])
-            shard, values = shard[ends[-1] :], values[ends[-1] :]
-    yield from _split(values, [])
-
-
-def _split(values: np.ndarray, ends) -> Iterator[np.ndarray]:
-    edges = np.concatenate([[0], ends, [len(values)]]).astype(np.int64)
-    for i in np.flatnonzero(np.diff(edges) > 1):
-        yield values[edges[i] : edges[i + 1]]
-
-
 def _shards(fingerprint: Column, radius: int) -> Column:
     """The shards of a fingerprint: every pair of its blocks, with the pair's number."""
     cuts = [round(64 * i / (radius + 2)) for i in range(radius + 3)]
@@ -149,10 +131,13 @@ def near_duplicates(
     first = materialize(first)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for values in _runs(batches):
-            if links := shard_links(values.view(np.uint64).tolist(), radius):
-                ends = np.array(links, np.uint64).view(np.int64)
-                yield pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+        for (_, values), starts in whole_runs(batches):
+            ends = np.r_[starts[1:], len(values)]
+            for run in np.flatnonzero(ends - starts > 1):
+                shard = values[starts[run] : ends[run]].view(np.uint64).tolist()
+                if links := np.array(shard_links(shard, radius), np.uint64).view(np.int64).tolist():
+                    a, b = zip(*links)
+                    yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
     shards = first.select(F.explode(_shards(F.col("fingerprint"), radius)).alias("shard"), "fingerprint")
     shards = shards.repartition("shard").sortWithinPartitions("shard")
