@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 BLOCK_BITS = 16
 HASHES = 6
-LOG_BASE = 1.5
+LOG_BASE = 2.0
 
 
 def mix(keys: np.ndarray) -> np.ndarray:
@@ -37,12 +37,11 @@ def count_of(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, LOG_BASE ** (levels - 0.5), 0.0)
 
 
-def _bits(mixed: np.ndarray, level: int) -> np.ndarray:
-    """The places in its block of each key's bits at a level, one row per key."""
+def _bit(mixed: np.ndarray, level: int, number: int) -> np.ndarray:
+    """The place in its block of each key's bit of this number at a level."""
     spread = mix(mixed + np.uint64(level))
     step = (spread >> np.uint64(32)) | np.uint64(1)
-    places = spread[:, None] + np.arange(HASHES, dtype=np.uint64) * step[:, None]
-    return (places & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
+    return ((spread + np.uint64(number) * step) & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
 
 
 class FrequencyFilter(NamedTuple):
@@ -57,9 +56,9 @@ class FrequencyFilter(NamedTuple):
         block = (mixed % np.uint64(len(self.blocks))).astype(np.int64)
         left, now = np.arange(len(keys)), 1
         while len(left):
-            bits = _bits(mixed[left], now)
-            bytes_ = self.blocks[block[left][:, None], bits >> 3]
-            left = left[((bytes_ >> (bits & 7).astype(np.uint8)) & 1).all(axis=1)]
+            for number in range(HASHES):
+                bit = _bit(mixed[left], now, number)
+                left = left[self.blocks[block[left], bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1]
             found[left] = now
             now += 1
         return found
@@ -73,7 +72,8 @@ def build_filter(counts: DataFrame, blocks: int = 2048) -> FrequencyFilter:
         mixed = mix(rows["key"].to_numpy(np.int64).view(np.uint64))
         levels = level(rows["n"].to_numpy(np.float64))
         for now in range(1, int(levels.max()) + 1):
-            bits[_bits(mixed[levels >= now], now).ravel()] = True
+            for number in range(HASHES):
+                bits[_bit(mixed[levels >= now], now, number)] = True
         block = int(mixed[0] % np.uint64(blocks))
         packed = np.packbits(bits, bitorder="little").tobytes()
         return pd.DataFrame({"block": [block], "bits": [packed]})

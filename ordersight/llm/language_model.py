@@ -84,11 +84,25 @@ class _Numbers:
         return np.fromiter(map(memo.__getitem__, words), np.int64, len(words))
 
 
-def _pair_keys(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the pairs in a text, the end token before its first word; which are frequent."""
-    before = np.r_[numbers[-1:], numbers[:-1]]
-    both = (before >= 0) & (numbers >= 0)
-    return (before << 32 | numbers & 0xFFFFFFFF), both
+def token_chunks(texts, size: int) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """The tokens of as many texts as have ``size`` or more, and where each text starts."""
+    words, starts = [], []
+    for value in texts:
+        starts.append(len(words))
+        words += tokens(value.as_py())
+        if len(words) >= size:
+            yield words, np.array(starts)
+            words, starts = [], []
+    if words:
+        yield words, np.array(starts)
+
+
+def pairs_of(number: _Numbers, words: list[bytes], starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Numbers of the words and of those before them, and both in one integer."""
+    numbers = number(words)
+    before = np.r_[0, numbers[:-1]]
+    before[starts] = number([END])[0]
+    return numbers, before, before << 32 | numbers & 0xFFFFFFFF
 
 
 def train(docs: DataFrame, text: str) -> LanguageModel:
@@ -117,16 +131,11 @@ def train(docs: DataFrame, text: str) -> LanguageModel:
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = _Numbers(sent.value.keys)
-        found = []
-        for batch in batches:
-            for value in batch.column(0):
-                pairs, both = _pair_keys(number(tokens(value.as_py())))
-                found.append(pairs[both])
-                if sum_over(found):
-                    yield _unique(found)
-                    found = []
-        if found:
-            yield _unique(found)
+        texts = (value for batch in batches for value in batch.column(0))
+        for words, starts in token_chunks(texts, 1_500_000):
+            numbers, before, pairs = pairs_of(number, words, starts)
+            found, counts = np.unique(pairs[(numbers >= 0) & (before >= 0)], return_counts=True)
+            yield pa.record_batch([pa.array(found), pa.array(counts)], ["key", "n"])
 
     pairs = texts.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     # A pair seen once tells less than its words' own counts do.
@@ -138,21 +147,11 @@ def train(docs: DataFrame, text: str) -> LanguageModel:
     return LanguageModel(words, total or 0, distinct, spark.sparkContext.broadcast(ready))
 
 
-def sum_over(found: list[np.ndarray], limit: int = 2_000_000) -> bool:
-    """Whether there is enough to count together; looks at every 64th text."""
-    return len(found) % 64 == 0 and sum(map(len, found)) > limit
-
-
 def _counted(counts: Counter) -> pa.RecordBatch:
     keys = np.array([word_key(w) for w in counts], np.uint64).view(np.int64)
     return pa.record_batch([pa.array(keys), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
 
-def _unique(found: list[np.ndarray]) -> pa.RecordBatch:
-    keys, counts = np.unique(np.concatenate(found), return_counts=True)
-    return pa.record_batch([pa.array(keys), pa.array(counts)], ["key", "n"])
-
-
 def _cutoff(counts: DataFrame, room: int, size) -> int:
     """The least power of two from which on the rows of that count or more find room."""
     power = F.floor(F.log2(F.col("n") + 0.5)).cast("int")
@@ -166,6 +165,43 @@ def _cutoff(counts: DataFrame, room: int, size) -> int:
     return cutoff
 
 
+SCORED = pa.struct(
+    [
+        ("n", pa.int64()),
+        ("known", pa.int64()),
+        ("word", pa.float64()),
+        ("pair", pa.float64()),
+        ("rare", pa.list_(pa.int64())),
+    ]
+)
+
+
+def _score_chunk(
+    frequent: Frequent, number: _Numbers, bottom: float, words: list[bytes], starts: np.ndarray
+) -> pa.Array:
+    """A row per text: what its frequent words add to the scores, and the keys of the rest."""
+    numbers, before, pairs = pairs_of(number, words, starts)
+    known = numbers >= 0
+    own, weight = np.ones(len(words)), np.zeros(len(words))
+    own[known] = (frequent.counts[numbers[known]] + 0.5) / bottom
+    weight[before >= 0] = frequent.followed[before[before >= 0]]
+    asked, which = np.unique(pairs[known & (weight > 0)], return_inverse=True)
+    seen = np.zeros(len(words))
+    seen[known & (weight > 0)] = count_of(frequent.pairs.levels(asked.view(np.uint64)))[which]
+    # A rare word's own probability is 1 here and multiplied in by the join with all counts.
+    chance = (np.minimum(seen, weight) + STRENGTH * own) / (weight + STRENGTH)
+    rare = np.array([word_key(words[i]) for i in np.flatnonzero(~known)], np.uint64).view(np.int64)
+    ends = np.r_[0, np.cumsum(np.add.reduceat((~known).astype(np.int64), starts))]
+    columns = [
+        pa.array(np.diff(np.r_[starts, len(words)])),
+        pa.array(np.add.reduceat(known.astype(np.int64), starts)),
+        pa.array(np.add.reduceat(np.log10(own), starts)),
+        pa.array(np.add.reduceat(np.log10(chance), starts)),
+        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare)),
+    ]
+    return pa.StructArray.from_arrays(columns, fields=list(SCORED))
+
+
 def score(docs: DataFrame, key: str, text: str, model: LanguageModel) -> DataFrame:
     """Rows ``key, n_tokens, n_known, word_score, score`` for every key.
 
@@ -176,33 +212,9 @@ def score(docs: DataFrame, key: str, text: str, model: LanguageModel) -> DataFra
 
     @F.arrow_udf("struct<n:long,known:long,word:double,pair:double,rare:array<long>>")
     def scored(texts: pa.Array) -> pa.Array:
-        frequent = shared.value
-        number = _Numbers(frequent.keys)
-        out: tuple[list, ...] = ([], [], [], [], [])
-        for value in texts:
-            words = tokens(value.as_py())
-            numbers = number(words)
-            known = numbers >= 0
-            own = (frequent.counts[numbers[known]] + 0.5) / bottom
-            before = np.r_[numbers[-1:], numbers[:-1]]
-            weight = np.where(before >= 0, frequent.followed[before], 0.0) if len(frequent.keys) else 0.0 * before
-            pairs, both = _pair_keys(numbers)
-            seen = np.zeros(len(words))
-            seen[both] = count_of(frequent.pairs.levels(pairs[both].view(np.uint64)))
-            seen = np.minimum(seen, weight)
-            chance = (seen[known] + STRENGTH * own) / (weight[known] + STRENGTH)
-            rest = np.log10(STRENGTH / (weight[~known] + STRENGTH)).sum()
-            rare = [word_key(words[i]) for i in np.flatnonzero(~known)]
-            row = (
-                len(words), int(known.sum()), float(np.log10(own).sum()),
-                float(np.log10(chance).sum() + rest), np.array(rare, np.uint64).view(np.int64),
-            )
-            for column, x in zip(out, row):
-                column.append(x)
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays(
-            [pa.array(c, k) for c, k in zip(out, kinds)], ["n", "known", "word", "pair", "rare"]
-        )
+        frequent, number = shared.value, _Numbers(shared.value.keys)
+        parts = [_score_chunk(frequent, number, bottom, *c) for c in token_chunks(texts, 200_000)]
+        return pa.concat_arrays(parts) if parts else pa.array([], SCORED)
 
     rows = docs.select(F.col(key).alias("doc"), scored(F.coalesce(F.col(text), F.lit(""))).alias("s"))
     rows = materialize(rows.select("doc", "s.*"))
