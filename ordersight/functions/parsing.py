@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from ordersight.functions.nulls import nullify
 
 # Plain decimal notation: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # ISO date, optionally followed by a space or 'T', a clock time, a fraction and a zone.
 ORDER_TIME_TEXT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]+))?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]+))?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 # Unicode whitespace as Python's str.isspace() sees it: separators plus the ASCII and C1

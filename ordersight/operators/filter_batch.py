@@ -1,28 +1,29 @@
 """The filtered-orders report evaluated for many saved filters in one pass.
 
-Instead of running the report once per filter, every order is matched with the filters
-whose date range contains its day: each filter is expanded into its days (clipped to the
-days that have orders, so the expansion is bounded by filters x data span), and the
-orders are equi-joined to that table on the day. The expansion is broadcast after its
-size has been checked, so the orders are never shuffled for this join. Per-(filter,
-customer) counts and sums are partial aggregates; thresholds are then applied to one row
-per filter and customer, and the qualifying pairs are joined back with hot pairs salted.
+Orders are first added up per customer and day. The filters, each expanded into the days in
+its range that have orders, are equi-joined to these sums on the day, and thresholds are
+applied to one row per filter and customer. Headline figures, top customers and daily revenue
+follow from these totals; only the report with its single orders joins the orders themselves,
+with hot pairs of filter and customer salted.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.operators.reports import (
-    APPROX_RSD,
     DEFAULT_MIN_ORDERS,
     DEFAULT_TOTAL_SPENT,
     TOP_K,
+    customer_days,
     filter_bounds,
+    kpi_columns,
 )
-from ordersight.operators.skew import broadcast_if_small, hot_keys, salted_join
-from ordersight.session import checkpoint_dir
+from ordersight.operators.skew import hot_keys, salted_join
+from ordersight.session import materialize
 
 BATCH_COLUMNS = (
     "filter_id",
@@ -64,118 +65,107 @@ def resolve_filters(filters: DataFrame, first_day, last_day) -> DataFrame:
     )
 
 
-def filter_days(resolved: DataFrame, first_day, last_day) -> DataFrame:
-    """One row per filter and day in its range that can hold orders.
+def filter_days(resolved: DataFrame, days: DataFrame) -> DataFrame:
+    """One row per filter and day in its range that has orders.
 
-    Ranges are clipped to the first and last order day, so the table has at most
-    filters x (data span in days) rows; a reversed or empty range gives no rows.
+    Filters and days (column ``day``) meet by year, so a stray order in a far year adds one
+    day and not the calendar up to it. A reversed range gives no rows.
     Columns: filter_id, day date.
     """
-    if first_day is None:
-        return resolved.where(F.lit(False)).select(
-            "filter_id", F.lit(None).cast("date").alias("day")
-        )
-    start = F.greatest(F.col("start_date"), F.lit(first_day))
-    end = F.least(F.col("end_date"), F.lit(last_day))
-    return resolved.where(start <= end).select(
-        "filter_id", F.explode(F.sequence(start, end)).alias("day")
+    # Years without orders, before the first or after the last one, need no row either.
+    span = days.agg(F.min(F.year("day")).alias("lo"), F.max(F.year("day")).alias("hi")).first()
+    first = F.greatest(F.year("start_date"), F.lit(span["lo"]))
+    last = F.least(F.year("end_date"), F.lit(span["hi"]))
+    years = resolved.where((F.col("start_date") <= F.col("end_date")) & (first <= last)).select(
+        "filter_id", "start_date", "end_date", F.explode(F.sequence(first, last)).alias("year")
+    )
+    return (
+        years.join(days.select("day", F.year("day").alias("year")), "year")
+        .where(F.col("day").between(F.col("start_date"), F.col("end_date")))
+        .select("filter_id", "day")
     )
 
 
-def batch_report_rows(
-    filters: DataFrame, orders: DataFrame, customers: DataFrame
-) -> DataFrame:
-    """Rows of the filtered-orders report for every saved filter.
+@dataclass(frozen=True)
+class FilterBatch:
+    """What the reports of all saved filters share.
 
-    One row per filter_id and qualifying order, with that filter's in-range totals of the
-    order's customer. Filters without rows contribute none. Runs jobs: the orders are
-    checkpointed, then the day bounds and the size checks are read.
+    ``matched`` has the totals per filter, customer and day; ``qualifying`` the totals of each
+    filter's customers that meet its thresholds, with their names.
     """
-    # The bounds and the report both read the orders: materialise them once.
-    checkpoint_dir(orders.sparkSession)
-    orders = orders.select("order_id", "customer_id", "total_amount", "order_date").checkpoint(
-        eager=True
-    )
-    first_day, last_day = order_day_bounds(orders)
-    resolved = resolve_filters(filters, first_day, last_day)
-    days = broadcast_if_small(filter_days(resolved, first_day, last_day))
-    matched = orders.select(
-        "order_id",
-        "customer_id",
-        "total_amount",
-        "order_date",
-        F.to_date("order_date").alias("day"),
-    ).join(days, "day").drop("day")
-
-    stats = matched.groupBy("filter_id", "customer_id").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("total_amount").cast("decimal(20,2)").alias("total_spent"),
+
+    filters: DataFrame
+    orders: DataFrame
+    days: DataFrame
+    matched: DataFrame
+    qualifying: DataFrame
+
+
+def prepare_batch(filters: DataFrame, orders: DataFrame, customers: DataFrame) -> FilterBatch:
+    """Match every saved filter to sums per customer and day, not to single orders.
+
+    Runs jobs: the orders are checkpointed and their day bounds read.
+    """
+    # The bounds, the sums and the report all read the orders: materialise them once.
+    orders = materialize(orders.select("order_id", "customer_id", "total_amount", "order_date"))
+    sums = materialize(customer_days(orders))
+    resolved = resolve_filters(filters, *order_day_bounds(orders))
+    days = filter_days(resolved, sums.select("day").distinct())
+    matched = sums.join(days, "day")
+    totals = matched.groupBy("filter_id", "customer_id").agg(
+        F.sum("order_count").alias("order_count"),
+        F.sum("total_spent").cast("decimal(20,2)").alias("total_spent"),
     )
-    thresholds = broadcast_if_small(
-        resolved.select(
-            "filter_id",
-            F.col("min_orders").alias("_min_orders"),
-            F.col("total_spent").alias("_min_spent"),
-        )
+    thresholds = resolved.select(
+        "filter_id", "min_orders", F.col("total_spent").alias("_min_spent")
     )
     qualifying = (
-        stats.join(thresholds, "filter_id")
-        .where(
-            (F.col("order_count") >= F.col("_min_orders"))
-            & (F.col("total_spent") >= F.col("_min_spent"))
-        )
-        .drop("_min_orders", "_min_spent")
+        totals.join(thresholds, "filter_id")
+        .where("order_count >= min_orders and total_spent >= _min_spent")
+        .drop("min_orders", "_min_spent")
         .join(customers.select("customer_id", "customer_name"), "customer_id")
     )
+    return FilterBatch(filters, orders, days, matched, qualifying)
+
+
+def batch_report_rows(batch: FilterBatch) -> DataFrame:
+    """Rows of the filtered-orders report for every saved filter.
+
+    One row per filter_id and qualifying order, with that filter's in-range totals of the
+    order's customer. Filters without rows contribute none.
+    """
+    matched = batch.orders.withColumn("day", F.to_date("order_date")).join(batch.days, "day")
     keys = ["filter_id", "customer_id"]
-    hot = hot_keys(qualifying, keys, "order_count")
-    joined = salted_join(matched, qualifying, keys, hot, ["order_id"], "inner")
+    hot = hot_keys(batch.qualifying, keys, "order_count")
+    joined = salted_join(matched, batch.qualifying, keys, hot, ["order_id"], "inner")
     return joined.select(*BATCH_COLUMNS)
 
 
-def batch_kpis(filters: DataFrame, rows: DataFrame, approx: bool = False) -> DataFrame:
+def batch_kpis(batch: FilterBatch, approx: bool = False) -> DataFrame:
     """Headline figures per saved filter, including filters whose report is empty.
 
     With ``approx`` the distinct-name count is a HyperLogLog++ estimate named
     unique_customers_approx (double, 0 for an empty report).
     """
-    if approx:
-        distinct = (
-            F.approx_count_distinct(F.struct("customer_name"), APPROX_RSD)
-            .cast("double")
-            .alias("unique_customers_approx")
-        )
-    else:
-        distinct = F.count_distinct(F.struct("customer_name")).alias("unique_customers")
-    per_filter = rows.groupBy("filter_id").agg(
-        F.sum("total_amount").cast("decimal(20,2)").alias("total_revenue"),
-        distinct,
-        F.count(F.lit(1)).alias("total_orders"),
-    )
-    name = "unique_customers_approx" if approx else "unique_customers"
-    zero = F.lit(0).cast("double" if approx else "bigint")
-    return (
-        filters.select("filter_id")
-        .join(per_filter, "filter_id", "left")
-        .select(
-            "filter_id",
-            F.coalesce("total_revenue", F.lit(0).cast("decimal(20,2)")).alias("total_revenue"),
-            F.coalesce(F.col(name), zero).alias(name),
-            F.coalesce("total_orders", F.lit(0).cast("bigint")).alias("total_orders"),
-        )
+    per_filter = batch.qualifying.groupBy("filter_id").agg(*kpi_columns(approx))
+    figures = [c for c in per_filter.columns if c != "filter_id"]
+    found = batch.filters.select("filter_id").join(per_filter, "filter_id", "left")
+    return found.select(
+        "filter_id",
+        *(F.coalesce(c, F.lit(0)).cast(per_filter.schema[c].dataType).alias(c) for c in figures),
     )
 
 
-def batch_top_customers(rows: DataFrame, k: int = TOP_K) -> DataFrame:
+def batch_top_customers(batch: FilterBatch, k: int = TOP_K) -> DataFrame:
     """Top k customer names by revenue per filter, ties by name; null names left out.
 
     ``row_number() <= k`` over a per-filter window lets Spark keep only the top k per
     filter in each task before the shuffle.
     """
     per_name = (
-        rows.where(F.col("customer_name").isNotNull())
+        batch.qualifying.where(F.col("customer_name").isNotNull())
         .groupBy("filter_id", "customer_name")
-        .agg(F.sum("total_amount").cast("decimal(20,2)").alias("total_amount"))
+        .agg(F.sum("total_spent").cast("decimal(20,2)").alias("total_amount"))
     )
     w = Window.partitionBy("filter_id").orderBy(F.desc("total_amount"), F.asc("customer_name"))
     return (
@@ -185,8 +175,9 @@ def batch_top_customers(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
-def batch_daily_revenue(rows: DataFrame) -> DataFrame:
+def batch_daily_revenue(batch: FilterBatch) -> DataFrame:
     """Revenue per filter and calendar day; days without rows are absent."""
-    return rows.groupBy("filter_id", F.to_date("order_date").alias("date")).agg(
-        F.sum("total_amount").cast("decimal(20,2)").alias("total_amount")
+    kept = batch.matched.join(batch.qualifying, ["filter_id", "customer_id"], "left_semi")
+    return kept.groupBy("filter_id", F.col("day").alias("date")).agg(
+        F.sum("total_spent").cast("decimal(20,2)").alias("total_amount")
     )

@@ -128,14 +128,17 @@ class RepeatModel:
 
 
 def scaling_stats(split: DataFrame, features: Sequence[str] = FEATURES) -> tuple[tuple, tuple]:
-    """Training means and population deviations (0 replaced by 1), from one aggregate row."""
+    """Training means and population deviations (0 replaced by 1), from one aggregate row.
+
+    Without training rows the means are None, and scaled values are null.
+    """
     train = split.where(~F.col("is_test"))
     aggs = []
     for f in features:
         x = F.col(f).cast("double")
         aggs += [F.avg(x).alias(f"m_{f}"), F.stddev_pop(x).alias(f"s_{f}")]
     row = train.agg(*aggs).first()
-    means = tuple(float(row[f"m_{f}"]) for f in features)
+    means = tuple(row[f"m_{f}"] for f in features)
     devs = tuple(
         1.0 if row[f"s_{f}"] is None or row[f"s_{f}"] == 0 else float(row[f"s_{f}"])
         for f in features
@@ -147,7 +150,7 @@ def scaled(split: DataFrame, means, devs, features: Sequence[str] = FEATURES) ->
     """z columns (z_orders, z_revenue for the default features) for every row."""
     out = split
     for f, m, s in zip(features, means, devs):
-        out = out.withColumn(_z_name(f), (F.col(f).cast("double") - F.lit(m)) / F.lit(s))
+        out = out.withColumn(_z_name(f), (F.col(f).cast("double") - F.lit(m).cast("double")) / F.lit(s))
     return out
 
 

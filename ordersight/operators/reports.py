@@ -185,39 +185,42 @@ def filtered_orders(
     return with_position(rows, newest_first())
 
 
-def report_kpis(report: DataFrame) -> DataFrame:
+def report_kpis(qualifying: DataFrame) -> DataFrame:
     """Revenue, distinct customer names and orders of a report; 0.00, 0, 0 when empty.
 
-    Names are compared exactly; namesakes count once and a null name would count once.
+    ``qualifying`` are the report's customers with their totals, which add up to the report's
+    orders. Names are compared exactly; namesakes count once and a null name would count once.
     """
-    return report.agg(
-        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("total_revenue"),
-        F.count_distinct(F.struct("customer_name")).alias("unique_customers"),
-        F.count(F.lit(1)).alias("total_orders"),
-    )
+    return qualifying.agg(*kpi_columns())
+
+
+def kpi_columns(approx: bool = False, rsd: float = APPROX_RSD) -> list[Column]:
+    """Headline figures over customer totals; ``approx`` estimates the distinct names."""
+    names = F.struct("customer_name")
+    return [
+        F.coalesce(F.sum("total_spent"), F.lit(0)).cast("decimal(20,2)").alias("total_revenue"),
+        F.approx_count_distinct(names, rsd).cast("double").alias("unique_customers_approx")
+        if approx
+        else F.count_distinct(names).alias("unique_customers"),
+        F.coalesce(F.sum("order_count"), F.lit(0)).cast("bigint").alias("total_orders"),
+    ]
 
 
-def approx_report_kpis(report: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_report_kpis(qualifying: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """report_kpis with the distinct-name count estimated by HyperLogLog++ (0 when empty)."""
-    return report.agg(
-        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("total_revenue"),
-        F.approx_count_distinct(F.struct("customer_name"), rsd)
-        .cast("double")
-        .alias("unique_customers_approx"),
-        F.count(F.lit(1)).alias("total_orders"),
-    )
+    return qualifying.agg(*kpi_columns(approx=True, rsd=rsd))
 
 
-def top_customers(report: DataFrame, k: int = TOP_K) -> DataFrame:
+def top_customers(qualifying: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k customer names with the largest revenue in a report (null names left out).
 
-    Ties are broken by name in code-point order. Columns: rank int, customer_name,
-    total_amount decimal(20,2).
+    ``qualifying`` are the report's customers with their totals. Ties are broken by name in
+    code-point order. Columns: rank int, customer_name, total_amount decimal(20,2).
     """
     per_name = (
-        report.where(F.col("customer_name").isNotNull())
+        qualifying.where(F.col("customer_name").isNotNull())
         .groupBy("customer_name")
-        .agg(F.sum("total_amount").cast("decimal(20,2)").alias("total_amount"))
+        .agg(F.sum("total_spent").cast("decimal(20,2)").alias("total_amount"))
     )
     top = per_name.orderBy(F.desc("total_amount"), F.asc("customer_name")).limit(k)
     # The window runs over at most k rows, after the top-k.
@@ -230,10 +233,24 @@ def top_customers(report: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.select("rank", "customer_name", "total_amount")
 
 
-def daily_revenue(report: DataFrame) -> DataFrame:
-    """Revenue per calendar day of order_date; days without rows are absent."""
-    return report.groupBy(F.to_date("order_date").alias("date")).agg(
-        F.sum("total_amount").cast("decimal(20,2)").alias("total_amount")
+def customer_days(orders: DataFrame) -> DataFrame:
+    """Count and total of each customer's orders per calendar day.
+
+    Columns: customer_id, day date, order_count bigint, total_spent decimal(20,2).
+    """
+    days = orders.select("customer_id", "total_amount", F.to_date("order_date").alias("day"))
+    return _stats(days, ["customer_id", "day"])
+
+
+def daily_revenue(days: DataFrame, qualifying: DataFrame) -> DataFrame:
+    """Revenue per calendar day; days without rows are absent.
+
+    ``days`` are :func:`customer_days` of the in-range orders and ``qualifying`` the report's
+    customers, so that no single order takes part in the join.
+    """
+    kept = days.join(qualifying.select("customer_id"), "customer_id", "left_semi")
+    return kept.groupBy(F.col("day").alias("date")).agg(
+        F.sum("total_spent").cast("decimal(20,2)").alias("total_amount")
     )
 
 

@@ -5,10 +5,9 @@ plain shuffle join every row of that key lands in one task. :func:`salted_join`
 such keys over several tasks: rows of a hot key on the large side get a salt derived from
 their own columns, and the matching row on the small side is repeated once per salt.
 
-The list of hot keys comes from counts that the caller already has (per-customer stats
-are computed for the report anyway), is capped at ``max_keys`` rows and is therefore safe
-to broadcast. Keys outside the list take the ordinary path, which adaptive query
-execution can still split at run time.
+Every key gets one bucket per ``rows_per_task`` rows, from counts that the caller already has
+(per-customer stats are computed for the report anyway). Only keys with more than one bucket
+need an entry, so the list has at most total rows / ``rows_per_task`` rows.
 """
 
 from __future__ import annotations
@@ -18,10 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over several tasks.
+# Rows of one key that go to one task.
 ROWS_PER_TASK = 2_000_000
-# Upper bound on the broadcast hot-key list (a few hundred kilobytes at most).
-MAX_HOT_KEYS = 10_000
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -33,22 +30,13 @@ def hot_keys(
     key: str | Sequence[str],
     count_col: str,
     rows_per_task: int | None = None,
-    max_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
-    """Keys whose row count exceeds ``rows_per_task``, with their number of salt buckets.
+    """Keys with more than one salt bucket, and how many they have.
 
-    At most ``max_keys`` rows (the largest keys), so the result has a proven size bound.
     Columns: the key columns, _buckets int.
     """
-    rows_per_task = rows_per_task or ROWS_PER_TASK
-    return (
-        counts.where(F.col(count_col) > rows_per_task)
-        .orderBy(F.desc(count_col))
-        .limit(max_keys)
-        .select(
-            *_keys(key), F.ceil(F.col(count_col) / rows_per_task).cast("int").alias("_buckets")
-        )
-    )
+    buckets = F.ceil(F.col(count_col) / (rows_per_task or ROWS_PER_TASK)).cast("int")
+    return counts.select(*_keys(key), buckets.alias("_buckets")).where("_buckets > 1")
 
 
 def salted_join(
@@ -111,17 +99,3 @@ def join_dimension(
         hot = hot_keys(counts, keys, "_rows", rows_per_task)
     cols = list(salt_cols) if salt_cols else [c for c in fact.columns if c not in keys]
     return salted_join(fact, dim, keys, hot, cols, how)
-
-
-# Largest row count a side may have to be broadcast after its size has been checked.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when a count shows at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count is one small job; beyond the limit the join falls back to a shuffle join,
-    which adaptive execution may still turn into a broadcast from run-time sizes.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

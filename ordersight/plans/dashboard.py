@@ -2,8 +2,9 @@
 
 The report's filter is bound by name in parameterised Spark SQL (``:start_date``,
 ``:end_date``, ``:min_orders``, ``:total_spent``) and the tables are passed as DataFrames,
-so no text is spliced into a query and no global view is registered. The detail grid, the top ten names and the daily series are written as
-report outputs; the returned row holds the parameters used and the headline figures.
+so no text is spliced into a query and no global view is registered. The report, the detail
+grid, the top ten names and the daily series are written as report outputs; the returned row
+holds the parameters used and the headline figures.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ import datetime as _dt
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.operators import reports
+from ordersight.operators.ordering import with_position
 from ordersight.operators.skew import hot_keys, salted_join
+from ordersight.session import materialize
 
 # Orders within the range of whole days, both ends inclusive.
 IN_RANGE_ORDERS_SQL = """
@@ -68,20 +70,20 @@ def default_filter(orders: DataFrame) -> FilterValues:
     return FilterValues(start, end)
 
 
-def report_sql(
+def report_parts(
     spark: SparkSession, orders: DataFrame, customers: DataFrame, values: FilterValues
-) -> DataFrame:
-    """The filtered-orders report rows, with the filter bound by name in SQL.
-
-    The in-range orders and the qualifying customers (one row each) come from the two
-    parameterised statements; the orders are joined back to their customer with hot
-    customers salted over several tasks.
-    """
+) -> tuple[DataFrame, DataFrame]:
+    """The in-range orders and the qualifying customers, with the filter bound by name in SQL."""
     args = values.args()
     in_range = spark.sql(IN_RANGE_ORDERS_SQL, args=args, orders=orders)
     qualifying = spark.sql(
         QUALIFYING_CUSTOMERS_SQL, args=args, in_range=in_range, customers=customers
     )
+    return in_range, qualifying
+
+
+def report_rows(in_range: DataFrame, qualifying: DataFrame) -> DataFrame:
+    """The report's rows: orders joined back to their customer, hot customers salted."""
     hot = hot_keys(qualifying, "customer_id", "order_count")
     joined = salted_join(in_range, qualifying, "customer_id", hot, ["order_id"], "inner")
     return joined.select(*reports.REPORT_COLUMNS)
@@ -96,29 +98,29 @@ def refresh(
 ) -> DataFrame:
     """Run the dashboard for ``values`` (default: :func:`default_filter`) and write outputs.
 
-    Writes ``order_detail`` (numbered by order count, newest first), ``top_customers``
-    and ``daily_revenue`` as Parquet under ``output_dir``, which must not hold them yet. Returns one row: start_date,
-    end_date, min_orders, total_spent, total_revenue, unique_customers, total_orders.
-    An empty report gives 0.00, 0 and 0.
+    Writes ``filtered_orders`` (the report, numbered newest first), ``order_detail`` (the same
+    rows numbered by order count), ``top_customers`` and ``daily_revenue`` as Parquet under
+    ``output_dir``, which must not hold them yet. Returns one row: start_date, end_date,
+    min_orders, total_spent, total_revenue, unique_customers, total_orders. An empty report
+    gives 0.00, 0 and 0.
     """
-    # The bounds and the report both read the orders: keep them for the run.
-    orders = orders.persist(StorageLevel.MEMORY_AND_DISK)
     values = values or default_filter(orders)
-    report = report_sql(spark, orders, customers, values).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        detail = reports.order_detail(report)
+    in_range, qualifying = report_parts(spark, orders, customers, values)
+    # Every output follows from the qualifying customers and the report's rows.
+    qualifying = materialize(qualifying)
+    report = materialize(report_rows(in_range, qualifying))
+    outputs = {
+        "filtered_orders": with_position(report, reports.newest_first()),
+        "order_detail": reports.order_detail(report),
+        "top_customers": reports.top_customers(qualifying),
+        "daily_revenue": reports.daily_revenue(
+            reports.customer_days(in_range), qualifying
+        ).orderBy("date"),
+    }
+    for name, rows in outputs.items():
         # Outputs go to new folders; an existing one is an error, never replaced.
-        detail.write.mode("errorifexists").parquet(f"{output_dir}/order_detail")
-        reports.top_customers(report).write.mode("errorifexists").parquet(
-            f"{output_dir}/top_customers"
-        )
-        reports.daily_revenue(report).orderBy("date").write.mode("errorifexists").parquet(
-            f"{output_dir}/daily_revenue"
-        )
-        kpis = reports.report_kpis(report).first()
-    finally:
-        report.unpersist()
-        orders.unpersist()
+        rows.write.mode("errorifexists").parquet(f"{output_dir}/{name}")
+    kpis = reports.report_kpis(qualifying).first()
     return spark.createDataFrame(
         [
             (

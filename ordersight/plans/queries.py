@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ordersight.operators import cleaning, filter_batch, integrity, repeat_model, reports
 from ordersight.plans import model_job
-from ordersight.session import materialize
+from ordersight.session import materialize, work_path
 from ordersight.sources.shared import read_star_tables
 from ordersight.sources.tables import (
     read_customer_export,
@@ -152,19 +152,30 @@ def filtered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_kpis(_standard_report_rows(spark, data_dir))
+    return reports.report_kpis(qualifying_customers(spark, data_dir))
 
 
 def approx_report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_report_kpis(_standard_report_rows(spark, data_dir))
+    return reports.approx_report_kpis(qualifying_customers(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_customers(_standard_report_rows(spark, data_dir))
+    return reports.top_customers(qualifying_customers(spark, data_dir))
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_revenue(_standard_report_rows(spark, data_dir))
+    customers, orders = loaded_tables(spark, data_dir)
+    return _daily_revenue(
+        orders, customers, REPORT_START, REPORT_END, REPORT_MIN_ORDERS, REPORT_TOTAL_SPENT
+    )
+
+
+def _daily_revenue(orders, customers, start, end, min_orders, total_spent) -> DataFrame:
+    qualifying = reports.qualifying_customers(
+        orders, customers, start, end, min_orders, total_spent
+    )
+    days = reports.customer_days(reports.in_range(orders, start, end))
+    return reports.daily_revenue(days, qualifying)
 
 
 def order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,33 +185,30 @@ def order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- saved-filter batches -------------------------------------------------------------
 
 
-def _batch_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _batch(spark: SparkSession, data_dir: str) -> filter_batch.FilterBatch:
     # The batch operator materialises the orders itself.
     customers, orders = loaded_tables(spark, data_dir, materialized=False)
-    filters = read_report_filters(spark, data_dir)
-    return filters, filter_batch.batch_report_rows(filters, orders, customers)
+    return filter_batch.prepare_batch(read_report_filters(spark, data_dir), orders, customers)
 
 
 def filter_batch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _batch_rows(spark, data_dir)[1]
+    return filter_batch.batch_report_rows(_batch(spark, data_dir))
 
 
 def filter_batch_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    filters, rows = _batch_rows(spark, data_dir)
-    return filter_batch.batch_kpis(filters, rows)
+    return filter_batch.batch_kpis(_batch(spark, data_dir))
 
 
 def approx_filter_batch_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    filters, rows = _batch_rows(spark, data_dir)
-    return filter_batch.batch_kpis(filters, rows, approx=True)
+    return filter_batch.batch_kpis(_batch(spark, data_dir), approx=True)
 
 
 def filter_batch_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filter_batch.batch_top_customers(_batch_rows(spark, data_dir)[1])
+    return filter_batch.batch_top_customers(_batch(spark, data_dir))
 
 
 def filter_batch_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filter_batch.batch_daily_revenue(_batch_rows(spark, data_dir)[1])
+    return filter_batch.batch_daily_revenue(_batch(spark, data_dir))
 
 
 # --- star-schema variants (customer / orders tables, calendar year 1996) ---------------
@@ -211,9 +219,9 @@ STAR_MIN_ORDERS = 2
 STAR_TOTAL_SPENT = Decimal("500000.00")
 
 
-def _star_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _star_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     customers, orders = read_star_tables(spark, data_dir)
-    return reports.report_rows(
+    return reports.qualifying_customers(
         orders, customers, STAR_START, STAR_END, STAR_MIN_ORDERS, STAR_TOTAL_SPENT
     )
 
@@ -226,15 +234,18 @@ def flagship_shared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpis_shared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_kpis(_star_report_rows(spark, data_dir))
+    return reports.report_kpis(_star_customers(spark, data_dir))
 
 
 def top_customers_shared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_customers(_star_report_rows(spark, data_dir))
+    return reports.top_customers(_star_customers(spark, data_dir))
 
 
 def daily_revenue_shared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_revenue(_star_report_rows(spark, data_dir))
+    customers, orders = read_star_tables(spark, data_dir)
+    return _daily_revenue(
+        orders, customers, STAR_START, STAR_END, STAR_MIN_ORDERS, STAR_TOTAL_SPENT
+    )
 
 
 def filter_bounds_shared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,12 +307,13 @@ def sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    trained = _trained(spark, data_dir)
-    return model_job.score_requests(trained, read_score_requests(spark, data_dir))
+    model = _trained(spark, data_dir).model
+    return model_job.score_requests(model, read_score_requests(spark, data_dir))
 
 
 def repeat_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_job.job_summary(_trained(spark, data_dir))
+    output = work_path(spark, "repeat-model")
+    return model_job.run_job(customer_features(spark, data_dir), output)
 
 
 def customer_repeat_scores(spark: SparkSession, data_dir: str) -> DataFrame:

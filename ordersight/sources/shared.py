@@ -35,7 +35,8 @@ def orders_from_star(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("o_orderkey").cast("string").alias("order_id"),
         F.col("o_custkey").cast("bigint").alias("customer_id"),
         # Through decimal(38,10) first: a double's shortest text, then half-up rounding.
-        F.col("o_totalprice").cast("decimal(38,10)").cast("decimal(10,2)").alias("total_amount"),
+        # A price beyond the column's range is null.
+        F.col("o_totalprice").try_cast("decimal(38,10)").try_cast("decimal(10,2)").alias("total_amount"),
         F.col("o_orderdate").cast("timestamp_ntz").alias("order_date"),
     )
     return adapted.join(customers.select("customer_id"), "customer_id", "left_semi").select(

@@ -139,7 +139,9 @@ def test_filtered_orders_table(raw, end, min_orders, spent, ids, revenue, names)
     report = reports.filtered_orders(orders, customers, start, end_d, min_orders, Decimal(spent))
     got = [r.order_id for r in report.orderBy("position").collect()]
     assert got == ids
-    k = reports.report_kpis(report).first()
+    k = reports.report_kpis(
+        reports.qualifying_customers(orders, customers, start, end_d, min_orders, Decimal(spent))
+    ).first()
     assert k.total_revenue == Decimal(revenue)
     assert k.unique_customers == names
     assert k.total_orders == len(ids)
@@ -148,10 +150,13 @@ def test_filtered_orders_table(raw, end, min_orders, spent, ids, revenue, names)
 def test_top_and_daily(raw):
     customers = cleaning.clean_customers(raw[0])
     orders = cleaning.clean_orders(raw[1], customers, LOAD)
-    rows = reports.report_rows(orders, customers, dt.date(2024, 1, 1), dt.date(2024, 1, 3))
-    top = [(r.rank, r.customer_name, r.total_amount) for r in reports.top_customers(rows).collect()]
+    span = dt.date(2024, 1, 1), dt.date(2024, 1, 3)
+    found = reports.qualifying_customers(orders, customers, *span)
+    top = [(r.rank, r.customer_name, r.total_amount) for r in reports.top_customers(found).collect()]
     assert top == [(1, "Ann Lee", Decimal("375.50")), (2, "José ONeil", Decimal("30.00"))]
-    daily = {r.date.isoformat(): r.total_amount for r in reports.daily_revenue(rows).collect()}
+    days = reports.customer_days(reports.in_range(orders, *span))
+    revenue = reports.daily_revenue(days, found).collect()
+    daily = {r.date.isoformat(): r.total_amount for r in revenue}
     assert daily == {
         "2024-01-01": Decimal("100.00"),
         "2024-01-02": Decimal("250.50"),

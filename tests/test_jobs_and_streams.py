@@ -87,12 +87,17 @@ def test_dashboard_defaults_and_outputs(spark, sf0001, scratch):
     bounds = Q.filter_bounds(spark, sf0001).first()
     assert row.start_date == bounds.min_date.date()
     assert row.end_date == bounds.max_date.date()
-    report = dashboard.report_sql(
+    in_range, qualifying = dashboard.report_parts(
         spark, orders, customers, dashboard.FilterValues(row.start_date, row.end_date)
     )
+    report = dashboard.report_rows(in_range, qualifying)
     direct = reports.report_rows(orders, customers, row.start_date, row.end_date)
     assert_same_rows(rows(report), rows(direct), direct.columns)
-    k = reports.report_kpis(direct).first()
+    newest = spark.read.parquet(f"{out}/filtered_orders").orderBy("position")
+    assert_same_rows(rows(newest), rows(direct), direct.columns)
+    times = [r.order_date for r in newest.collect()]
+    assert times == sorted(times, reverse=True)
+    k = reports.report_kpis(qualifying).first()
     assert (row.total_revenue, row.unique_customers, row.total_orders) == tuple(k)
     daily = spark.read.parquet(f"{out}/daily_revenue")
     assert daily.agg(F.sum("total_amount")).first()[0] == row.total_revenue
