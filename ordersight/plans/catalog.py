@@ -28,6 +28,14 @@ _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 CUSTOMERS_COLUMNS = "customer_id, customer_name"
 ORDERS_COLUMNS = "order_id, customer_id, total_amount, order_date"
 
+# What the tables are before the first import.
+NO_CUSTOMERS_SQL = """
+SELECT CAST(NULL AS BIGINT) AS customer_id, CAST(NULL AS STRING) AS customer_name WHERE false"""
+NO_ORDERS_SQL = """
+SELECT CAST(NULL AS STRING) AS order_id, CAST(NULL AS BIGINT) AS customer_id,
+       CAST(NULL AS DECIMAL(10,2)) AS total_amount, CAST(NULL AS TIMESTAMP_NTZ) AS order_date
+WHERE false"""
+
 
 def _quote_path(path: str) -> str:
     return "`" + path.replace("`", "``") + "`"
@@ -40,8 +48,8 @@ def _union(paths: list[str], columns: str) -> str:
 def register_loaded_tables(spark: SparkSession, root: str, database: str) -> list[str]:
     """Create ``database`` if absent and point its customers/orders views at ``root``.
 
-    Returns the published run ids the views cover. Without a published run the views
-    are not created.
+    Returns the published run ids the views cover. Before the first import both views are
+    empty.
     """
     if not _IDENTIFIER.match(database):
         raise ValueError(f"not a plain database name: {database!r}")
@@ -49,12 +57,10 @@ def register_loaded_tables(spark: SparkSession, root: str, database: str) -> lis
         f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root.rstrip('/')}/catalog'"
     )
     runs = import_job.published_runs(spark, root)
-    if not runs:
-        return []
     customers = [f"{root}/runs/{r}/customers" for r in runs]
     orders = [f"{root}/runs/{r}/orders" for r in runs]
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {database}.customers AS {_union(customers, CUSTOMERS_COLUMNS)}"
-    )
-    spark.sql(f"CREATE OR REPLACE VIEW {database}.orders AS {_union(orders, ORDERS_COLUMNS)}")
+    customers_sql = _union(customers, CUSTOMERS_COLUMNS) or NO_CUSTOMERS_SQL
+    orders_sql = _union(orders, ORDERS_COLUMNS) or NO_ORDERS_SQL
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.customers AS {customers_sql}")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.orders AS {orders_sql}")
     return runs

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from ordersight.operators import cleaning, filter_batch, integrity, repeat_model, reports
 from ordersight.plans import model_job
+from ordersight.plans.import_job import read_quarantine_csv
 from ordersight.session import materialize, work_path
+from ordersight.sources.csv_files import write_raw_csv
 from ordersight.sources.shared import read_star_tables
 from ordersight.sources.tables import (
     read_customer_export,
@@ -89,13 +91,23 @@ def missing_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.missing_customer_ids(raw_orders, cleaning.clean_customers(raw_customers))
 
 
-def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def _orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_customers, raw_orders = _raw(spark, data_dir)
     return integrity.orphan_orders(raw_orders, cleaning.clean_customers(raw_customers))
 
 
+def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine, written as CSV when there is an orphan and read back from there."""
+    orphans = materialize(_orphans(spark, data_dir))
+    if orphans.isEmpty():
+        return orphans
+    path = work_path(spark, "quarantine")
+    write_raw_csv(orphans, path)
+    return read_quarantine_csv(spark, path)
+
+
 def orphan_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return integrity.orphan_stats(orphan_orders(spark, data_dir))
+    return integrity.orphan_stats(_orphans(spark, data_dir))
 
 
 def import_summary(spark: SparkSession, data_dir: str) -> DataFrame:

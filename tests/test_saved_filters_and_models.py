@@ -10,7 +10,7 @@ from conftest import assert_same_rows
 
 from ordersight.functions.parsing import parse_amount, parse_customer_id, parse_order_time
 from ordersight.operators import filter_batch, repeat_model
-from ordersight.plans import model_job
+from ordersight.plans import catalog, model_job
 from ordersight.sources.csv_files import read_export_csv
 from ordersight.sources.shared import orders_from_star
 
@@ -86,6 +86,12 @@ def test_large_csv_file_is_numbered_across_splits(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_tables_can_be_queried_before_the_first_import(spark, scratch):
+    assert catalog.register_loaded_tables(spark, scratch, "before_import") == []
+    for table in ("customers", "orders"):
+        assert spark.sql(f"SELECT count(*) FROM before_import.{table}").first()[0] == 0
+
+
 def test_text_ending_in_a_line_break_is_no_value(spark):
     rows = spark.createDataFrame([("1234\n", "12.5\n", "2024-01-05\n")], "i string, a string, t string")
     load = dt.datetime(2025, 1, 1)
