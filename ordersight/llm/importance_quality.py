@@ -30,6 +30,8 @@ BUCKETS = 1 << 18
 LABELLED_ROWS = 20_000
 # Gumbel noise is divided by this much, so that it decides only between texts near the border.
 SHARPNESS = 10.0
+# Losing a share of the wanted texts is this much worse than keeping that share of the others.
+LOST_COST = 10.0
 # Expected occurrences in the wanted texts at which an n-gram's ratio is half believed.
 PRIOR = 8.0
 WORD = re.compile(r"[^\W\d_]+|[^\w\s]+|\d+")
@@ -120,15 +122,18 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def _border(scored) -> float:
-    """The weight that parts the classes with the smallest sum of their error shares."""
+    """The weight that parts the classes best, when losing wanted texts costs the most."""
     wanted = np.sort(scored.loc[scored["wanted"].astype(bool), "weight"].to_numpy(float))
     other = np.sort(scored.loc[~scored["wanted"].astype(bool), "weight"].to_numpy(float))
     if not len(wanted) or not len(other):
         return -np.inf
     tries = np.concatenate([wanted, other + 1e-9])
-    lost = np.searchsorted(wanted, tries) / len(wanted)
+    lost = LOST_COST * np.searchsorted(wanted, tries) / len(wanted)
     passed = 1 - np.searchsorted(other, tries) / len(other)
-    return float(tries[lost + passed == (lost + passed).min()].min())
+    lowest = tries[lost + passed == (lost + passed).min()].min()
+    # Halfway to the next wanted text, so that neither class has to repeat its extremes.
+    above = wanted[np.searchsorted(wanted, lowest) :]
+    return float((lowest + above[0]) / 2 if len(above) else lowest)
 
 
 def resample(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text", seed: int = 42) -> DataFrame:

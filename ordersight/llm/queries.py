@@ -138,9 +138,13 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wanted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which labelled documents are of the wanted kind: good and not toxic."""
+    """Which labelled documents are of the wanted kind.
+
+    Good but toxic ones are no example of either kind: they are written like the good ones.
+    """
     labels = read_table(spark, data_dir, "labels")
-    wanted = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    clean = F.coalesce("toxic", F.lit(0)) == 0
+    wanted = F.when(F.col("quality") == 0, False).when((F.col("quality") == 1) & clean, True)
     return labels.select("doc_id", wanted.alias("wanted"))
 
 
