@@ -248,8 +248,10 @@ def decode(docs: DataFrame, ids: str | Column, ranks: dict[bytes, int], into: st
 
     @F.arrow_udf("binary")
     def decoded(rows: pa.Array) -> pa.Array:
-        tokens = sent.value
-        return pa.array((join_tokens(tokens, row.as_py() or ()) for row in rows), pa.binary())
+        ids, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_pylist()
+        each = (ids[start:end].tolist() for start, end in zip(ends, ends[1:]))
+        texts = (join_tokens(sent.value, row) for row in each)
+        return pa.array((t if ok else b"" for t, ok in zip(texts, rows.is_valid().to_pylist())), pa.binary())
 
     return docs.withColumn(into, decoded(ids))
 
