@@ -2,7 +2,7 @@
 
 A byte string has one valid BPE tokenisation, and every prefix of it ends in one valid last
 token. :class:`BytePairEncoder` therefore stores just that token for each prefix: the last
-token of a longer prefix is the vocabulary entry that ends there and may follow the stored
+token of a longer prefix is the one vocabulary entry that ends there and may follow the stored
 token before it. Appending bytes extends the table without touching what is there, and an
 edit re-encodes only from the edited piece to where the old pieces line up again
 (:class:`EncodedText`).
@@ -14,8 +14,11 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterable
 
+import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,9 +33,6 @@ SPLIT_PATTERN = (
 # Entries kept by each memo of a worker before it starts afresh; bounds the worker's memory.
 MEMO_ENTRIES = 400_000
 
-# Longer pieces keep their prefixes' last tokens to themselves.
-WORD_BYTES = 48
-
 _PIECE = regex.compile(SPLIT_PATTERN)
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 
@@ -64,11 +64,16 @@ class BytePairEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.longest = max(map(len, ranks), default=0)
+        self.tokens = {i: token for token, i in ranks.items()}
+        # Names every token that ends at each byte of a text, in one pass over the text.
+        self._endings = ahocorasick.Automaton()
+        for token, i in ranks.items():
+            self._endings.add_word(token.decode("latin-1"), (i, len(token)))
+        self._endings.make_automaton()
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
-        self._follows: dict[tuple[bytes, bytes], bool] = {}
-        self._last: dict[bytes, bytes] = {}
-        self._chunks: dict[str, list[int]] = {}
+        self._follows: dict[tuple[int, int], bool] = {}
+        self._pieces: dict[str, bytes] = {}
+        self._chunks: dict[str, bytes] = {}
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two parts that BPE joins last to make ``token``; None if it never makes it."""
@@ -99,70 +104,77 @@ class BytePairEncoder:
             else:
                 return True
 
-    def last_token(self, text: bytes, last_before) -> bytes:
-        """The last token of ``text``; ``last_before(n)`` gives that of its first n bytes."""
-        ranks, follows, size = self.ranks, self._follows, len(text)
-        for start in range(max(0, size - self.longest), size):
-            token = text[start:]
-            if token not in ranks:
-                continue
-            pair = (last_before(start) if start else b"", token)
-            fits = follows.get(pair)
-            if fits is None:
-                made = len(token) == 1 or self.halves(token) is not None
-                fits = follows[pair] = made and (not start or self._may_follow(*pair))
-            if fits:
-                return token
-        raise ValueError(f"the vocabulary lacks the byte {text[-1]}")
-
-    def last_of_word(self, word: bytes) -> bytes:
-        """:meth:`last_token` of a short text, shared by all words that begin alike."""
-        known = self._last.get(word)
-        if known is None:
-            known = self.last_token(word, lambda size: self.last_of_word(word[:size]))
-            self._last[word] = known
-        return known
+    def _fits(self, before: int, token: int) -> bool:
+        """Whether ``token`` can stand behind ``before``, or first if that is -1."""
+        text = self.tokens[token]
+        made = len(text) == 1 or self.halves(text) is not None
+        return made and (before < 0 or self._may_follow(self.tokens[before], text))
+
+    def last_tokens(self, text: bytes) -> list[int]:
+        """The id of the last token of each prefix of ``text``, the shortest prefix first."""
+        follows = self._follows
+        if len(follows) >= MEMO_ENTRIES:
+            follows.clear()
+        # The place behind the end, which is also the one before the start, is the empty prefix.
+        last: list[int | None] = [None] * len(text) + [-1]
+        for end, (token, size) in self._endings.iter(text.decode("latin-1")):
+            if last[end] is None and (before := last[end - size]) is not None:
+                pair = (before, token)
+                fits = follows.get(pair)
+                if fits is None:
+                    fits = follows[pair] = self._fits(before, token)
+                if fits:
+                    last[end] = token
+        if None in last:
+            raise ValueError(f"the vocabulary lacks the byte {text[last.index(None)]}")
+        return last[:-1]
 
     def encode_piece(self, piece: str) -> list[int]:
         """The ids of one match of the split pattern; a piece that is a token stays whole."""
         text = piece.encode()
         if text in self.ranks:
             return [self.ranks[text]]
-        for memo in (self._last, self._follows):
-            if len(memo) >= MEMO_ENTRIES:
-                memo.clear()
-        last = [b""]
-        if len(text) > WORD_BYTES:
-            for end in range(1, len(text) + 1):
-                near = max(0, end - self.longest - 1)
-                last.append(self.last_token(text[near:end], lambda n, near=near: last[near + n]))
-        found = []
-        while text:
-            token = last[len(text)] if len(last) > 1 else self.last_of_word(text)
-            found.append(self.ranks[token])
-            text = text[: -len(token)]
+        last, found, at = self.last_tokens(text), [], len(text)
+        while at:
+            found.append(last[at - 1])
+            at -= len(self.tokens[last[at - 1]])
         return found[::-1]
 
     def encode(self, text: str) -> list[int]:
-        """The ids of a whole text.
+        """The ids of a whole text."""
+        return np.frombuffer(self.packed(text), np.int32).tolist()
+
+    def packed(self, text: str) -> bytes:
+        """The ids of a whole text as 32-bit integers.
 
         A single space between two other characters always starts a piece, so the text is
         dealt with word by word, and each worker remembers the words that it has seen.
         """
         first, *rest = _WORD_GAP.split(text)
-        ids = list(self._encode_chunk(first))
         known = self._chunks
-        for word in rest:
-            ids += known.get(word) or self._encode_chunk(" " + word)
-        return ids
+        return self._pack(first) + b"".join([known.get(w) or self._remember(w) for w in rest])
 
-    def _encode_chunk(self, chunk: str) -> list[int]:
-        ids = [i for piece in _PIECE.findall(chunk) for i in self.encode_piece(piece)]
-        if chunk[:1] == " " and len(chunk) <= 64:
+    def _remember(self, word: str) -> bytes:
+        """The packed ids of a word behind a space."""
+        found = self._pack(" " + word)
+        if len(word) < 64:
             if len(self._chunks) >= MEMO_ENTRIES:
                 self._chunks.clear()
-            self._chunks[chunk[1:]] = ids
-        return ids
+            self._chunks[word] = found
+        return found
+
+    def _pack(self, chunk: str) -> bytes:
+        known, parts = self._pieces, []
+        for piece in _PIECE.findall(chunk):
+            ids = known.get(piece)
+            if ids is None:
+                ids = array("i", self.encode_piece(piece)).tobytes()
+                if len(piece) < 64:
+                    if len(known) >= MEMO_ENTRIES:
+                        known.clear()
+                    known[piece] = ids
+            parts.append(ids)
+        return b"".join(parts)
 
 
 class EncodedText:
@@ -233,7 +245,10 @@ def encode(docs: DataFrame, text: str | Column, ranks: dict[bytes, int], into: s
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = _worker_encoder(vocabulary)
-        return pa.array((encoder.encode(t.as_py()) for t in texts), pa.list_(pa.int32()))
+        rows = [encoder.packed(t.as_py()) for t in texts]
+        ends = np.cumsum([0, *map(len, rows)]) // 4
+        ids = np.frombuffer(b"".join(rows), np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
 
     column = F.col(text) if isinstance(text, str) else text
     return docs.withColumn(into, encoded(F.coalesce(column, F.lit(""))))
