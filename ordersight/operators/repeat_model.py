@@ -21,6 +21,7 @@ Model definition (the objective the fit minimises):
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -57,6 +58,26 @@ def customer_features(orders: DataFrame) -> DataFrame:
     )
 
 
+def return_features(orders: DataFrame, cutoff: _dt.date, end: _dt.date) -> DataFrame:
+    """Per-customer features before ``cutoff``, labelled by what happened afterwards.
+
+    The label, in ``is_repeat`` as the other steps expect it, is 1 for customers who order
+    again from ``cutoff`` up to and without ``end``. Later orders never change a feature, and
+    customers without an earlier order are absent. Columns as in :func:`customer_features`.
+    """
+    before = F.col("order_date") < F.lit(cutoff)
+    after = ~before & (F.col("order_date") < F.lit(end))
+    return (
+        orders.groupBy("customer_id")
+        .agg(
+            F.count_if(before).alias("total_orders"),
+            F.sum(F.when(before, F.col("total_amount"))).cast("decimal(20,2)").alias("total_revenue"),
+            F.max(after.cast("int")).alias("is_repeat"),
+        )
+        .where("total_orders > 0")
+    )
+
+
 def split_hash(customer_id: Column | str, seed: int = SPLIT_SEED) -> Column:
     cid = F.col(customer_id) if isinstance(customer_id, str) else customer_id
     return F.substring(F.md5(F.concat(F.lit(f"{seed}:"), cid.cast("string"))), 1, 8)

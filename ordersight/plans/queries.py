@@ -18,7 +18,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.operators import cleaning, filter_batch, integrity, repeat_model, reports
+from ordersight.operators import (
+    cleaning,
+    corrections,
+    filter_batch,
+    integrity,
+    repeat_model,
+    reports,
+)
 from ordersight.plans import model_job
 from ordersight.plans.import_job import read_quarantine_csv
 from ordersight.session import materialize, work_path
@@ -38,6 +45,10 @@ REPORT_START = _dt.date(2024, 1, 1)
 REPORT_END = _dt.date(2024, 12, 31)
 REPORT_MIN_ORDERS = 2
 REPORT_TOTAL_SPENT = Decimal("250.00")
+# The return forecast learns from orders before the first day whether customers order again
+# before the second.
+FORECAST_START = _dt.date(2025, 1, 1)
+FORECAST_END = _dt.date(2025, 7, 1)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -125,6 +136,13 @@ def case_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.case_collisions(loaded_tables(spark, data_dir)[1])
 
 
+def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded orders that a later copy corrects, with both versions."""
+    raw_customers, raw_orders = _raw(spark, data_dir)
+    customers = cleaning.clean_customers(raw_customers)
+    return corrections.order_corrections(raw_orders, customers)
+
+
 # --- reports --------------------------------------------------------------------------
 
 
@@ -347,6 +365,18 @@ def repeat_model_revenue_only(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well past orders tell which customers order again in the next half year."""
+    orders = loaded_tables(spark, data_dir, materialized=False)[1]
+    features = repeat_model.return_features(orders, FORECAST_START, FORECAST_END)
+    trained = model_job.train(features)
+    returning = F.lit(trained.guard["repeat_customers"]).cast("bigint").alias("returning")
+    return model_job.job_summary(trained).select(
+        "customers", returning, "train_rows", "test_rows", "w_orders", "w_revenue", "intercept",
+        "accuracy", "precision", "recall",
+    )
+
+
 # --- star-schema model variants (orders of 1996) --------------------------------------
 
 

@@ -135,6 +135,18 @@ CLEAN_ORDERS_UNFILTERED_SQL = (
     "SELECT * FROM clean_orders"
 )
 
+ORDER_CORRECTIONS_SQL = f"""{_CLEAN},
+last_copies AS (
+  SELECT order_id, customer_id AS last_customer_id,
+         TRY_CAST({_amount('amount_text')} AS DECIMAL(10,2)) AS last_total_amount,
+         row_number() OVER (PARTITION BY order_id ORDER BY _s1 DESC, _s2 DESC) AS from_last
+  FROM ord_ranked
+)
+SELECT order_id, customer_id, total_amount, last_customer_id, last_total_amount
+FROM clean_orders JOIN last_copies USING (order_id)
+WHERE from_last = 1 AND (customer_id <> last_customer_id
+                         OR total_amount IS DISTINCT FROM last_total_amount)"""
+
 _ORPHANS = f"""{_CLEAN},
 orphans AS (
   SELECT * FROM order_export
