@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import ahocorasick
 import numpy as np
@@ -31,10 +31,14 @@ SPLIT_PATTERN = (
 )
 
 # Entries kept by each memo of a worker before it starts afresh; bounds the worker's memory.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 600_000
+# Characters of the texts that are dealt with together.
+GROUP_CHARACTERS = 4_000_000
 
 _PIECE = regex.compile(SPLIT_PATTERN)
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
+# Latin letters, and perhaps a punctuation mark: two pieces at most, without trying the pattern.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]?)")
 
 
 def read_rank_file(path: str) -> dict[bytes, int]:
@@ -71,7 +75,8 @@ class BytePairEncoder:
             self._endings.add_word(token.decode("latin-1"), (i, len(token)))
         self._endings.make_automaton()
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
-        self._follows: dict[tuple[int, int], bool] = {}
+        # By two ids in one integer, the earlier one in its higher bits.
+        self._follows: dict[int, bool] = {}
         self._pieces: dict[str, bytes] = {}
         self._chunks: dict[str, bytes] = {}
 
@@ -110,16 +115,19 @@ class BytePairEncoder:
         made = len(text) == 1 or self.halves(text) is not None
         return made and (before < 0 or self._may_follow(self.tokens[before], text))
 
-    def last_tokens(self, text: bytes) -> list[int]:
-        """The id of the last token of each prefix of ``text``, the shortest prefix first."""
+    def last_tokens(self, text: bytes, known: Sequence[int] = ()) -> list[int]:
+        """The id of the last token of each prefix of ``text``, the shortest prefix first.
+
+        ``known`` has them for the shortest prefixes, from a text that begins in the same way.
+        """
         follows = self._follows
         if len(follows) >= MEMO_ENTRIES:
             follows.clear()
         # The place behind the end, which is also the one before the start, is the empty prefix.
-        last: list[int | None] = [None] * len(text) + [-1]
+        last: list[int | None] = [*known, *[None] * (len(text) - len(known)), -1]
         for end, (token, size) in self._endings.iter(text.decode("latin-1")):
             if last[end] is None and (before := last[end - size]) is not None:
-                pair = (before, token)
+                pair = before << 32 | token
                 fits = follows.get(pair)
                 if fits is None:
                     fits = follows[pair] = self._fits(before, token)
@@ -132,9 +140,11 @@ class BytePairEncoder:
     def encode_piece(self, piece: str) -> list[int]:
         """The ids of one match of the split pattern; a piece that is a token stays whole."""
         text = piece.encode()
-        if text in self.ranks:
-            return [self.ranks[text]]
-        last, found, at = self.last_tokens(text), [], len(text)
+        return [self.ranks[text]] if text in self.ranks else self._path(self.last_tokens(text))
+
+    def _path(self, last: list[int]) -> list[int]:
+        """The tokens of a text, from the last tokens of its prefixes."""
+        found, at = [], len(last)
         while at:
             found.append(last[at - 1])
             at -= len(self.tokens[last[at - 1]])
@@ -142,24 +152,60 @@ class BytePairEncoder:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text."""
-        return np.frombuffer(self.packed(text), np.int32).tolist()
+        return np.frombuffer(self.packed([text])[0], np.int32).tolist()
 
-    def packed(self, text: str) -> bytes:
-        """The ids of a whole text as 32-bit integers.
+    def packed(self, texts: list[str]) -> list[bytes]:
+        """The ids of whole texts as 32-bit integers.
 
-        A single space between two other characters always starts a piece, so the text is
+        A single space between two other characters always starts a piece, so the texts are
         dealt with word by word, and each worker remembers the words that it has seen.
         """
-        first, *rest = _WORD_GAP.split(text)
-        known = self._chunks
-        return self._pack(first) + b"".join([known.get(w) or self._remember(w) for w in rest])
-
-    def _remember(self, word: str) -> bytes:
-        """The packed ids of a word behind a space."""
+        found, group, size = [], [], 0
+        for text in texts:
+            group.append(_WORD_GAP.split(text))
+            size += len(text)
+            if size >= GROUP_CHARACTERS:
+                found += self._packed_words(group)
+                group, size = [], 0
+        return found + self._packed_words(group)
+
+    def _packed_words(self, texts: list[list[str]]) -> list[bytes]:
+        known, new = self._chunks, set()
+        if len(known) >= MEMO_ENTRIES:
+            known.clear()
+        for words in texts:
+            new.update(words[1:])
+        self._learn(new.difference(known))
+        return [
+            self._pack(first) + b"".join([known.get(w) or self._word(w) for w in rest])
+            for first, *rest in texts
+        ]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember plain words; in sorted order, each goes on from where it leaves the last."""
+        stems = {plain[1] for plain in map(_PLAIN_WORD.fullmatch, words) if plain}
+        before, last = b"", []
+        for word in sorted(stems.difference(self._chunks)):
+            text = (" " + word).encode()
+            if text in self.ranks:
+                ids = [self.ranks[text]]
+            else:
+                same = 0
+                for a, b in zip(before, text):
+                    if a != b:
+                        break
+                    same += 1
+                before, last = text, self.last_tokens(text, last[:same])
+                ids = self._path(last)
+            self._chunks[word] = array("i", ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """The packed ids of a word behind a space that isn't known as it is."""
+        if plain := _PLAIN_WORD.fullmatch(word):
+            mark = plain[2]
+            return self._chunks[plain[1]] + (self._pieces.get(mark) or self._pack(mark))
         found = self._pack(" " + word)
         if len(word) < 64:
-            if len(self._chunks) >= MEMO_ENTRIES:
-                self._chunks.clear()
             self._chunks[word] = found
         return found
 
@@ -245,7 +291,7 @@ def encode(docs: DataFrame, text: str | Column, ranks: dict[bytes, int], into: s
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = _worker_encoder(vocabulary)
-        rows = [encoder.packed(t.as_py()) for t in texts]
+        rows = encoder.packed(texts.to_pylist())
         ends = np.cumsum([0, *map(len, rows)]) // 4
         ids = np.frombuffer(b"".join(rows), np.int32)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
