@@ -80,6 +80,16 @@ def test_quarantine_csv_round_trip_is_exact(spark, scratch):
     assert_same_rows(rows(back), rows(df), df.columns)
 
 
+def test_awkward_characters_survive_the_csv_quarantine(spark, scratch):
+    # Made-up values: line breaks of every kind, quotes, backslashes, controls, null tokens.
+    values = ["a\rb", "a\r\nb", "\n", "\r", '"', '""', "\\", '\\"', '"\\', " x ", "\t", "", None, "NA", "null"]
+    values += ["\x00", "\u0001", "\x0b", "x\u0085y", "\u00a0n", "\ufeff", "\U0001f600", "#c", "\\N", "a\\,b", "ends\r\n"]
+    rows = [(str(i), v, v) for i, v in enumerate(values)]
+    path = os.path.join(scratch, "quarantine")
+    write_raw_csv(spark.createDataFrame(rows, "at string, middle string, last string").coalesce(1), path)
+    assert sorted(map(tuple, read_raw_csv(spark, path).collect()), key=lambda r: int(r[0])) == rows
+
+
 def test_dashboard_defaults_and_outputs(spark, sf0001, scratch):
     customers, orders = Q.loaded_tables(spark, sf0001)
     out = os.path.join(scratch, "dash")
