@@ -2,9 +2,11 @@
 
 For every node of a page's element tree, :func:`main_text` computes its characters per tag,
 lowered by the share of link text. The subtree whose children have the largest sum of
-densities holds the article; its surroundings belong to it as long as their own density
-reaches the least one met on the path from the body. Elements that name themselves as menus,
-headers, footers, sidebars, notices, adverts, forms or comments never take part.
+densities holds the article, up to the ``<article>`` or ``<main>`` around it. Each block beside
+it or beside one of its parents belongs to it if the block's own density reaches the least one
+met on the path from the body, or if it is another ``<article>``; a heading goes with the block
+behind it. Elements that name themselves as menus, headers, footers, sidebars, notices, adverts,
+forms or comments never take part.
 
 A null or empty page, and one without text, gives the empty string. Unclosed and stray tags
 are accepted. White space inside a block becomes one space, and blocks are joined by an empty
@@ -47,6 +49,9 @@ BOILERPLATE_LABEL = re.compile(
     r"|related|recommended|newsletter|subscribe|login|search|widget)(?:$|[\s_-])",
     re.I,
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that divide a page; others divide a text.
+PARTS = frozenset("body main article section div center td".split())
 # An element that ends when one of its kind, or another block, begins.
 CLOSED_BY_BLOCK = frozenset(("p",))
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
@@ -114,17 +119,24 @@ def measure(root: Node) -> list[Node]:
         nodes.append(node := todo.pop())
         todo += [c for c in node.children if isinstance(c, Node) and not c.skip]
     for node in reversed(nodes):
-        node.chars += sum(len(" ".join(c.split())) for c in node.children if isinstance(c, str))
-        if node.tag == "a":
-            node.link_chars, node.link_tags = node.chars, node.tags + 1
-        if up := node.parent:
-            up.chars += node.chars
-            up.tags += node.tags + 1
-            up.link_chars += node.link_chars
-            up.link_tags += node.link_tags
+        count(node)
     return nodes
 
 
+def count(node: Node) -> None:
+    """A node's counts from those of its children, without menus."""
+    for child in node.children:
+        if isinstance(child, str):
+            node.chars += len(" ".join(child.split()))
+        elif not (child.skip or link_list(child)):
+            node.chars += child.chars
+            node.tags += child.tags + 1
+            node.link_chars += child.link_chars
+            node.link_tags += child.link_tags
+    if node.tag == "a":
+        node.link_chars, node.link_tags = node.chars, node.tags + 1
+
+
 def density(node: Node, body: Node) -> float:
     """Characters per tag, adjusted by the ratio of link text in the node and in the body."""
     if not node.chars:
@@ -136,36 +148,101 @@ def density(node: Node, body: Node) -> float:
     return node.chars / tags * (log(value) / log(base) if value > 1 and base > 1.001 else value)
 
 
-def article(root: Node) -> Node:
-    """The subtree that holds the main text."""
+def text_density(node: Node) -> float:
+    """Characters outside links per tag.
+
+    Unlike :func:`density` it can be compared between a short block and a whole page, as it
+    doesn't rise where a page has hardly any links.
+    """
+    return (node.chars - node.link_chars) / max(1, node.tags)
+
+
+def article(root: Node) -> list[Node]:
+    """The subtree that holds the main text, and its parents up to the body.
+
+    The parents' other children are taken out unless they are part of the text.
+    """
     nodes = measure(root)
     if not root.chars:
-        return root
+        return []
     dense = {id(n): density(n, root) for n in nodes}
     total = lambda n: sum(dense.get(id(c), 0.0) for c in n.children if isinstance(c, Node))
-    best = max(nodes, key=total)
-    path = [best]
+    top = max(nodes, key=total)
+    # A part that outweighs all those beside it has its text without further elements.
+    while parts := [c for c in top.children if id(c) in dense and c.tag in PARTS]:
+        densest = max(parts, key=lambda c: dense[id(c)])
+        if dense[id(densest)] <= total(top) / 2:
+            break
+        top = densest
+    while top.parent and top.tag not in PARTS:
+        top = top.parent
+    path = [top]
     while path[-1].parent:
         path.append(path[-1].parent)
-    named = [n for n in path if n.tag in ("article", "main")]
-    if named:
-        return named[-1]
-    limit = min(dense[id(n)] for n in path)
-    return next(n for n in reversed(path) if dense[id(n)] >= limit)
+    limit = min(text_density(n) for n in path)
+    if named := [n for n in path if n.tag == "article"] or [n for n in path if n.tag == "main"]:
+        path = path[path.index(named[-1]) :]
+    for inside, node in zip(path, path[1:]):
+        node.children = belonging(node, inside, limit)
+    if path == [root] and any(isinstance(c, Node) and c.tag == "p" for c in root.children):
+        root.children = belonging(root, None, limit)
+    return path
+
+
+def belonging(node: Node, inside: Node | None, limit: float) -> list:
+    """The children of a node that are part of the main text.
+
+    It is in the child ``inside``, or else in the node's own paragraphs.
+    """
+    runs: list[list] = []
+    joined = False
+    for child in node.children:
+        loose = isinstance(child, str) or child.tag in INLINE and child is not inside
+        if loose and joined:
+            runs[-1].append(child)
+        else:
+            runs.append([child])
+        joined = loose
+    kept, follows = [], False
+    for run in reversed(runs):
+        block = run[0]
+        if isinstance(block, str) or block.tag in INLINE and block is not inside:
+            block = Node("span", None)
+            block.children = run
+            count(block)
+        if block.skip or not block.chars:
+            continue
+        if block is inside or inside is None and block.tag not in PARTS:
+            follows = True
+        elif not is_heading(block):
+            named = block.tag == "article" and not link_list(block)
+            follows = named or text_density(block) >= limit
+        if follows:
+            kept.append(run)
+    return [child for run in reversed(kept) for child in run]
+
+
+def is_heading(node: Node) -> bool:
+    """Whether all text of a node is in headings."""
+    if node.tag in HEADINGS:
+        return True
+    parts = [c for c in node.children if (c.strip() if isinstance(c, str) else not c.skip and c.chars)]
+    return bool(parts) and all(isinstance(c, Node) and is_heading(c) for c in parts)
 
 
 def link_list(node: Node) -> bool:
     """Whether a block is a menu that doesn't say so: several links and hardly any other text."""
-    return node.tag in ("ul", "ol", "div", "table", "section") and (
+    return node.tag in ("ul", "ol", "div", "table", "section", "article") and (
         node.link_tags >= 3 and node.link_chars >= 0.8 * node.chars
     )
 
 
 def main_text(html: str) -> str:
     """The article of a page as plain text."""
-    top = article(parse(html))
+    root = parse(html)
+    path = article(root)
     blocks: list[list[str]] = [[]]
-    todo: list = [top]
+    todo: list = path[-1:]
     while todo:
         item = todo.pop()
         if item is None:
@@ -174,7 +251,7 @@ def main_text(html: str) -> str:
             blocks[-1].append(unescape(item))
         elif item.tag in ("br", "wbr", "img"):
             blocks[-1].append(" " if item.tag == "br" else "")
-        elif item is top or not (item.skip or link_list(item)):
+        elif item in path or not (item.skip or link_list(item)):
             edge = [] if item.tag in INLINE else [None]
             todo += [*edge, *reversed(item.children), *edge]
     return "\n\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks)))
