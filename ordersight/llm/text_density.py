@@ -6,7 +6,8 @@ densities holds the article, up to the ``<article>`` or ``<main>`` around it. Ea
 it or beside one of its parents belongs to it if the block's own density reaches the least one
 met on the path from the body, or if it is another ``<article>``; a heading goes with the block
 behind it. Elements that name themselves as menus, headers, footers, sidebars, notices, adverts,
-forms or comments never take part.
+forms or comments never take part; where only a compound name says so, such as ``search-results``,
+a part of the article stays if it is as dense as the text.
 
 A null or empty page, and one without text, gives the empty string. Unclosed and stray tags
 are accepted. White space inside a block becomes one space, and blocks are joined by an empty
@@ -28,7 +29,9 @@ TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL,
 )
-LABEL = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+LABEL = re.compile(
+    r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I
+)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not markup.
@@ -45,13 +48,16 @@ BOILERPLATE = frozenset(
 BOILERPLATE_LABEL = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|notices"
     r"|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|aside|complementary"
-    r"|footer|contentinfo|header|masthead|comments?|disqus|replies|respond|share|sharing|social"
+    r"|footer|contentinfo|(?<!entry.)(?<!post.)(?<!article.)header|masthead"
+    r"|comments?|disqus|replies|respond|share|sharing|social"
     r"|related|recommended|newsletter|subscribe|login|search|widget)(?:$|[\s_-])",
     re.I,
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that divide a page; others divide a text.
 PARTS = frozenset("body main article section div center td".split())
+# Links of fewer characters on average make a menu.
+MENU_LINK = 25
 # An element that ends when one of its kind, or another block, begins.
 CLOSED_BY_BLOCK = frozenset(("p",))
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
@@ -60,15 +66,44 @@ CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 class Node:
     """An element with what it holds: characters and tags, in all and in links."""
 
-    __slots__ = ("tag", "parent", "children", "skip", "chars", "tags", "link_chars", "link_tags")
+    __slots__ = (
+        *("tag", "parent", "children", "skip", "labelled", "certain"),
+        *("chars", "tags", "link_chars", "link_tags"),
+    )
 
-    def __init__(self, tag: str, parent: Node | None, skip: bool = False):
-        self.tag, self.parent, self.children, self.skip = tag, parent, [], skip
+    def __init__(self, tag: str, parent: Node | None, skip: bool = False, labelled: bool = False):
+        self.tag, self.parent, self.children = tag, parent, []
+        # Whether it is left out, and whether only a label says so.
+        self.skip, self.labelled = skip or labelled, labelled and not skip
+        self.certain = False
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         if parent:
             parent.children.append(self)
 
 
+def is_labelled(tag: str, attributes: str) -> bool:
+    """Whether a class, id or role says that an element is something else than the article.
+
+    The ids of headings and sections are link targets named after their subject, such as
+    ``side-effects``; a section's id only counts if it is a single word.
+    """
+    if tag in ("article", "main"):
+        return False
+    labels = []
+    for name, *values in LABEL.findall(attributes):
+        value = "".join(values)
+        subject = tag in HEADINGS or tag == "section" and re.search(r"[\s_-]", value)
+        if name.lower() != "id" or not subject:
+            labels.append(value)
+    return bool(BOILERPLATE_LABEL.search(" ".join(labels)))
+
+
+def names_itself(attributes: str) -> bool:
+    """Whether a whole class, id or role, and not just a part of a compound, is such a word."""
+    labels = " ".join("".join(values) for _, *values in LABEL.findall(attributes)).split()
+    return any("-" not in x and "_" not in x and BOILERPLATE_LABEL.search(x) for x in labels)
+
+
 def parse(html: str) -> Node:
     """The element tree of a page; texts are strings among the children."""
     root = node = Node("body", None)
@@ -97,13 +132,12 @@ def parse(html: str) -> Node:
                     break
             if up.tag in CLOSED_BY_BLOCK or up.tag in CLOSED_BY_SAME and up.tag == tag:
                 node = up.parent
-        labels = " ".join("".join(x) for x in LABEL.findall(attributes)) if attributes else ""
         inside = node
         while inside and inside.tag != "article":
             inside = inside.parent
         skip = tag in BOILERPLATE or tag == "header" and not inside
-        skip = skip or tag not in ("article", "main") and bool(BOILERPLATE_LABEL.search(labels))
-        new = Node(tag, node, skip)
+        new = Node(tag, node, skip, bool(attributes) and is_labelled(tag, attributes))
+        new.certain = new.labelled and names_itself(attributes)
         if tag in RAW:
             close = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
             at = close.end() if close else len(html)
@@ -186,9 +220,40 @@ def article(root: Node) -> list[Node]:
         node.children = belonging(node, inside, limit)
     if path == [root] and any(isinstance(c, Node) and c.tag == "p" for c in root.children):
         root.children = belonging(root, None, limit)
+    settle(path, limit)
     return path
 
 
+def settle(path: list[Node], limit: float) -> None:
+    """Decide on labelled parts and lists of links in what was chosen.
+
+    A part of the article with a compound label stays if it is dense, any if it is a heading.
+    An ``<article>`` keeps its lists of links, such as references; elsewhere those with short
+    links are menus.
+    """
+    top = path[0]
+    todo = [(path[-1], False)]
+    while todo:
+        node, inside = todo.pop()
+        for child in node.children:
+            if isinstance(child, str):
+                continue
+            if child.labelled and inside:
+                measure(child)
+                dense = not child.certain and text_density(child) >= limit
+                child.skip = not (dense or is_heading(child))
+            elif child not in path and link_list(child) and not inside_article(child):
+                child.skip = child.skip or child.link_chars < MENU_LINK * child.link_tags
+            if not child.skip:
+                todo.append((child, inside or child is top))
+
+
+def inside_article(node: Node | None) -> bool:
+    while node and node.tag != "article":
+        node = node.parent
+    return node is not None
+
+
 def belonging(node: Node, inside: Node | None, limit: float) -> list:
     """The children of a node that are part of the main text.
 
@@ -251,7 +316,7 @@ def main_text(html: str) -> str:
             blocks[-1].append(unescape(item))
         elif item.tag in ("br", "wbr", "img"):
             blocks[-1].append(" " if item.tag == "br" else "")
-        elif item in path or not (item.skip or link_list(item)):
+        elif not item.skip:
             edge = [] if item.tag in INLINE else [None]
             todo += [*edge, *reversed(item.children), *edge]
     return "\n\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks)))
