@@ -1,15 +1,16 @@
 """Line deduplication: lines that equal an earlier one but for a few edits.
 
-Equal lines are matched by hash. For lines within ``edits`` insertions, deletions and
-substitutions of each other, a line is cut into ``edits + 1`` segments, one of which must then
+Equal lines are matched by hash, whatever their length. How many insertions, deletions and
+substitutions two lines may differ by depends on the shorter one: one for every ``PER_EDIT``
+characters, up to ``edits``. With a limit of n edits, a line is cut into n + 1 segments, one of which must then
 occur unchanged in the other line, near its own place. Each line therefore puts its segments
 into an index, by length and place, and probes it with its substrings for every length that
 another line can have. Lines that meet there are compared by bit-parallel edit distance, within
 the band that the limit leaves.
 
 Of lines that are linked, directly or by others, the first one in order of document key and
-line number stays. Lines shorter than ``least`` characters are never duplicates, since short
-lines recur by chance. Null and empty texts have no lines that count.
+line number stays. Blank lines are never duplicates. Null and empty texts have no lines that
+count.
 """
 
 from __future__ import annotations
@@ -30,10 +31,17 @@ from ordersight.session import materialize
 
 # Lines that share a segment are compared in blocks of this many, each pair of blocks by itself.
 BLOCK = 256
+# Shorter lines than this must be equal; lines of n times as many characters may have n edits.
+PER_EDIT = 16
 HASH_SEED = 42
 _hash = xxhash.xxh64_intdigest
 
 
+def limit(length: int, edits: int) -> int:
+    """How many edits a line of this length may be from another one that is no shorter."""
+    return min(edits, length // PER_EDIT)
+
+
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
     """Start and end of each of the ``edits + 1`` segments of a line of this length."""
     cuts = [length * i // (edits + 1) for i in range(edits + 2)]
@@ -44,16 +52,20 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
 def places(length: int, edits: int) -> list[tuple[int, int, int]]:
     """What to take of a line of this length: start, end and kind of each part.
 
-    The first ``edits + 1`` are its own segments, for the index. The
+    The first ones are its own segments, one more than its limit, for the index. The
     others are the substrings that a line of the same length or shorter may hold as a segment:
     edits left of a segment move it, and those to its right must make up for the rest of the
     difference in length. A kind stands for a length and a segment's number.
     """
-    found = [(s, e, length * 64 + i) for i, (s, e) in enumerate(segments(length, edits))]
-    for shorter in range(min(edits, length - edits - 1) + 1):
-        for i, (start, end) in enumerate(segments(length - shorter, edits)):
-            least = max(-i, shorter - (edits - i))
-            most = min(i, shorter + edits - i)
+    own = segments(length, limit(length, edits))
+    found = [(s, e, length * 64 + i) for i, (s, e) in enumerate(own)]
+    for shorter in range(limit(length, edits) + 1):
+        allowed = limit(length - shorter, edits)
+        if shorter > allowed:
+            break
+        for i, (start, end) in enumerate(segments(length - shorter, allowed)):
+            least = max(-i, shorter - (allowed - i))
+            most = min(i, shorter + allowed - i)
             for move in range(least, most + 1):
                 if 0 <= start + move and end + move <= length and (shorter or move):
                     found.append((start + move, end + move, (length - shorter) * 64 + i))
@@ -108,14 +120,14 @@ def _common(a: str, b: str, part) -> int:
     return at
 
 
-def counted_lines(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
-    """Rows ``doc, at, line`` for the lines that are long enough."""
+def counted_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Rows ``doc, at, line`` for the lines that aren't blank."""
     lines = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    return lines.where(F.length("line") >= least)
+    return lines.where(F.col("line").rlike(r"\S"))
 
 
-def linked_lines(docs: DataFrame, text: str, edits: int, least: int) -> DataFrame:
-    """Rows ``a, b``: hashes of different lines within ``edits`` of each other.
+def linked_lines(docs: DataFrame, text: str, edits: int) -> DataFrame:
+    """Rows ``a, b``: hashes of different lines within their limit of edits of each other.
 
     They connect all lines that are, though not every pair has a row.
     """
@@ -123,23 +135,24 @@ def linked_lines(docs: DataFrame, text: str, edits: int, least: int) -> DataFram
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            keys, lines, sizes = [], [], []
+            keys, lines, sizes, own = [], [], [], []
             for value in batch.column(0):
                 for line in value.as_py().split("\n"):
-                    if len(line) < max(least, edits + 1) or (name := _name(line)) in seen:
+                    if not limit(len(line), edits) or (name := _name(line)) in seen:
                         continue
                     seen.add(name)
                     parts = part_keys(line, edits)
                     keys += parts
                     lines.append(name)
                     sizes.append(len(parts))
+                    own.append(limit(len(line), edits) + 1)
             lines, sizes = np.array(lines, np.uint64).view(np.int64), np.array(sizes, np.int64)
             number = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             yield pa.record_batch(
                 [
                     pa.array(np.array(keys, np.uint64).view(np.int64)),
                     pa.array(np.repeat(lines, sizes)),
-                    pa.array(number <= edits),
+                    pa.array(number < np.repeat(np.array(own, np.int64), sizes)),
                 ],
                 ["key", "line", "indexed"],
             )
@@ -178,7 +191,7 @@ def linked_lines(docs: DataFrame, text: str, edits: int, least: int) -> DataFram
         seen: set[int] = set()
         for batch in batches:
             for value in batch.column(0):
-                lines = [x for x in value.as_py().split("\n") if len(x) >= least]
+                lines = [x for x in value.as_py().split("\n") if limit(len(x), edits)]
                 names = np.array([_name(x) for x in lines], np.uint64)
                 found = [i for i in np.flatnonzero(wanted.levels(names)) if int(names[i]) not in seen]
                 seen.update(int(names[i]) for i in found)
@@ -208,9 +221,10 @@ def _links(lines: list[tuple[int, str]], edits: int) -> list[tuple[int, int]]:
     for i, (name, line) in enumerate(lines):
         for j in range(i - 1, -1, -1):
             other = lines[j][1]
-            if len(line) - len(other) > edits:
+            allowed = limit(len(other), edits)
+            if len(line) - len(other) > allowed:
                 break
-            if group[i] != group[j] and within(other, line, edits):
+            if group[i] != group[j] and within(other, line, allowed):
                 links.append((name, lines[j][0]))
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
@@ -218,15 +232,15 @@ def _links(lines: list[tuple[int, str]], edits: int) -> list[tuple[int, int]]:
 
 
 def repeated_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 2, least: int = 32
+    docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 2
 ) -> DataFrame:
     """Rows ``key, lines``: the numbers, from 0, of each document's lines that are repeats.
 
     Documents without any have no row.
     """
-    lines = counted_lines(docs, key, text, least).select("doc", "at", F.xxhash64("line").alias("line"))
+    lines = counted_lines(docs, key, text).select("doc", "at", F.xxhash64("line").alias("line"))
     lines = materialize(lines.where("doc is not null"))
-    groups = connected_components(linked_lines(docs, text, edits, least))
+    groups = connected_components(linked_lines(docs, text, edits))
     groups = groups.select(F.col("node").alias("line"), "component")
     lines = lines.join(groups, "line", "left").withColumn("line", F.coalesce("component", "line"))
     first = lines.groupBy("line").agg(
