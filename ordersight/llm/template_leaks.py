@@ -6,6 +6,10 @@ benchmark items are joined on the hashes of their windows of consecutive templat
 item is in a document when enough of its windows are found on alignments whose slots agree:
 along one alignment, equal values in the item stand against equal values in the document.
 
+Capitals tell names from other words, so a copy in other letter case has another template.
+Texts are therefore also compared in lower case, where names are plain words, and an item found
+either way counts.
+
 Everything is a DataFrame expression. Windows without enough plain words are no evidence and
 aren't joined. Null and empty texts, and items of fewer words than a window, match nothing;
 repeated rows of a document's key are treated as one document.
@@ -62,6 +66,25 @@ def find_leaks(
     share: float = 0.8,
 ) -> DataFrame:
     """Rows ``key, item, share``: the items in each document and the share of windows found."""
+    limits = (window, plain_words, share)
+    written = _find(docs, benchmark, key, text, item, item_text, *limits)
+    docs, benchmark = (t.withColumn(c, F.lower(c)) for t, c in ((docs, text), (benchmark, item_text)))
+    lowered = _find(docs, benchmark, key, text, item, item_text, *limits)
+    return written.union(lowered).groupBy(key, item).agg(F.max("share").alias("share"))
+
+
+def _find(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    key: str,
+    text: str,
+    item: str,
+    item_text: str,
+    window: int,
+    plain_words: int,
+    share: float,
+) -> DataFrame:
+    """The rows of :func:`find_leaks` for texts in the letter case they have."""
     items = benchmark.where(F.col(item).isNotNull()).select(
         F.col(item).alias("item"), F.col(item_text).alias("item_text")
     )
