@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm import (
     byte_bpe,
+    centroid_clusters,
+    conversation_trie,
     edit_join,
     hyperdimensional_language,
     importance_quality,
@@ -18,9 +22,14 @@ from ordersight.llm import (
     simhash_trees,
     template_leaks,
     text_density,
+    token_shards,
 )
+from ordersight.operators.skew import hot_keys, join_dimension
+from ordersight.session import materialize, work_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -159,3 +168,80 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items in each document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return template_leaks.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's ids as read back from the corpus' shard files, with their checksum."""
+    docs = read_table(spark, data_dir, "documents")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = work_path(spark, "token-shards")
+    token_shards.write_shards(docs, "doc_id", "text", tokenizer, path, END_OF_DOCUMENT)
+    found = token_shards.read_documents(token_shards.read_shards(spark, path))
+    return found.select(
+        F.col("key").alias("doc_id"),
+        "start",
+        F.expr("length(ids) div 4").cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's cluster, of 16, after three rounds."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", centroid_clusters.whole_numbers("embedding", size=64).alias("vector")
+    )
+    vectors = materialize(vectors.where("vector is not null"))
+    hashed = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    first = vectors.orderBy(hashed, "vector").limit(16).collect()
+    start = np.array([row.vector for row in first], np.int64)
+    found, centroids = centroid_clusters.clusters(vectors, "vector", start, rounds=3)
+    found = materialize(found.select("vec_id", "cluster", "distance"))
+
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("sum")).collect()
+    total = sum(row.sum for row in sums)
+    digest = lambda number: hashlib.sha256(",".join(map(str, centroids[number].tolist())).encode()).hexdigest()
+    figures = spark.createDataFrame(
+        [(row.cluster, row.sum, total, digest(row.cluster)) for row in sums],
+        "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string",
+    )
+    columns = ["vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"]
+    return found.join(F.broadcast(figures), "cluster").select(*columns)
+
+
+def _with_shared_starts(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Conversations rebuilt so that up to 100 of them start alike, and the ids of all.
+
+    The first ``crc32(id) % 6`` turns of a conversation are those of the conversation whose id is
+    the next lower multiple of 100, if it exists and has so many.
+    """
+    taken = F.crc32(F.col("conv").cast("string").cast("binary")) % 6
+    base = F.col("conv") - F.col("conv") % 100
+    sizes = turns.groupBy("conv").agg(F.count(F.lit(1)).alias("size"))
+    bases = sizes.select(F.col("conv").alias("base"), F.col("size").alias("base_size"))
+    convs = sizes.select("conv", "size", base.alias("base"), taken.alias("taken")).join(bases, "base", "left")
+    convs = convs.withColumn("shared", F.least("taken", F.coalesce("base_size", F.lit(0))))
+
+    heads = turns.where("conv % 100 = 0 and place <= 5").withColumnRenamed("conv", "base")
+    starts = convs.where("shared > 0").select("conv", "base", "shared").join(heads, "base")
+    starts = starts.where("place <= shared").select(*turns.columns)
+    shift = convs.select("conv", (F.col("shared") - F.col("taken")).alias("shift"))
+    hot = hot_keys(sizes, "conv", "size")
+    own = join_dimension(turns.where(F.col("place") > taken), shift, "conv", "inner", ["place"], hot=hot)
+    own = own.withColumn("place", F.col("place") + F.col("shift")).select(*turns.columns)
+    return starts.unionByName(own), convs.select("conv")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shared start of the rebuilt conversations, as a node of their trie."""
+    rows = read_table(spark, data_dir, "conversations")
+    turns = materialize(conversation_trie.read_turns(rows, "conv_id", "turn", "role", "text"))
+    rebuilt, conversations = _with_shared_starts(turns)
+    trie = conversation_trie.build_trie(materialize(rebuilt), materialize(conversations))
+    nodes = trie.nodes.join(conversation_trie.digest_ends(trie.ends), ["a", "b"], "left")
+    nobody = hashlib.sha256(b"").hexdigest()
+    return nodes.select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.lit(nobody)).alias("ends_sha256"),
+    )
