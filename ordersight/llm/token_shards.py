@@ -13,10 +13,13 @@ An empty table gives a folder without shards.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,65 +28,77 @@ from tokenizers import Tokenizer
 from ordersight.llm.wavelet_matrix import WaveletMatrix
 
 SHARD_TOKENS = 1 << 22  # a shard is closed once it holds so many
-KNOWN_WORDS = 400_000  # words whose ids a worker remembers
+KNOWN_WORDS = 1_000_000  # words whose ids a worker remembers
+TEXTS_AT_ONCE = 2_000
 _SHARD = "part int, first_token bigint, tokens bigint, keys array<bigint>, ends array<bigint>, ids binary"
 _MARK = "!"
 
 
 class WordEncoder:
-    """Ids of texts, word by word, as packed unsigned 32-bit integers.
+    """Ids of texts, each text ending with ``end_id``.
 
     For tokenizers that drop white space and never join what it separates: a text's ids are then
     those of its words, and each different word is encoded once. New words are encoded many at a
     time, with a mark between them whose id tells where the next one starts.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, end_id: int):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # in a text they are ordinary characters
-        self._mark = self._encode([_MARK])[0]
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(f.ids, np.uint32) for f in found]
-
-    def _learn(self, words: Iterable[str]) -> None:
-        plain, marked = [], []
-        for word in words:
-            (marked if _MARK in word else plain).append(word)
-        self._known.update((w, ids.tobytes()) for w, ids in zip(marked, self._encode(marked)))
-        groups = [plain[i : i + 256] for i in range(0, len(plain), 256)]
-        texts = [f" {_MARK} ".join(group) for group in groups]
-        for group, ids in zip(groups, self._encode(texts)):
-            marks = np.flatnonzero(ids == self._mark[0]).tolist()
-            packed = ids.tobytes()
-            starts = [0, *(m + 1 for m in marks)]
-            ends = [*marks, len(ids)]
-            self._known.update(
-                (word, packed[4 * start : 4 * end])
-                for word, start, end in zip(group, starts, ends, strict=True)
-            )
-
-    def packed(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split).difference(self._known)
-        if len(self._known) + len(new) > KNOWN_WORDS:
-            self._known.clear()
-            new = set().union(*split)
-        self._learn(new)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-
-_encoders: dict[str, WordEncoder] = {}
-
-
-def _worker_encoder(tokenizer_json: str) -> WordEncoder:
+        self._mark = self._encode([_MARK])[0][0]
+        self._end = np.array([end_id], np.uint32)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Word number 0 stands for the end of a text; ``_ends`` says where a word's ids end."""
+        self._numbers: dict[str, int] = {}
+        self._ids, self._ends = self._end, np.array([1], np.int32)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [f.ids for f in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [word for word in words if _MARK not in word]
+        marked = [word for word in words if _MARK in word]
+        texts = [f" {_MARK} ".join([*plain[i : i + 256], ""]) for i in range(0, len(plain), 256)]
+        joined = np.fromiter(chain.from_iterable(self._encode(texts)), np.uint32)
+        is_mark = joined == self._mark
+        ends = np.flatnonzero(is_mark) - np.arange(len(plain))
+        single = self._encode(marked)
+        more = np.fromiter(chain.from_iterable(single), np.uint32)
+        ends = np.concatenate([ends, ends[-1:].sum() + np.cumsum([len(ids) for ids in single], dtype=np.int64)])
+        first = len(self._ends)
+        self._ends = np.concatenate([self._ends, (len(self._ids) + ends).astype(np.int32)])
+        self._ids = np.concatenate([self._ids, joined[~is_mark], more])
+        self._numbers.update(zip(chain(plain, marked), range(first, first + len(words))))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and where each text's ids end."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        spelled = words.dictionary.to_pylist()
+        if len(self._numbers) + len(spelled) > KNOWN_WORDS:
+            self._forget()
+        if new := [word for word in spelled if word not in self._numbers]:
+            self._learn(new)
+        numbers = np.fromiter(map(self._numbers.__getitem__, spelled), np.int32, len(spelled))
+        numbers = numbers[words.indices.to_numpy()]
+        text_ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        numbers = np.insert(numbers, text_ends, 0)
+
+        # Places stay below 2^31, as the bytes of one Arrow array of texts do.
+        starts = np.r_[np.int32(0), self._ends[:-1]]
+        sizes = (self._ends - starts)[numbers]
+        ends = np.cumsum(sizes, dtype=np.int32)
+        places = np.repeat(starts[numbers] - ends + sizes, sizes)
+        places += np.arange(len(places), dtype=np.int32)
+        return self._ids[places], ends[text_ends + np.arange(len(texts))].astype(np.int64)
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
     """One encoder per Python worker, so that its words serve every task."""
-    if tokenizer_json not in _encoders:
-        _encoders.clear()
-        _encoders[tokenizer_json] = WordEncoder(tokenizer_json)
-    return _encoders[tokenizer_json]
+    return WordEncoder(tokenizer_json, end_id)
 
 
 def write_shards(
@@ -102,32 +117,37 @@ def write_shards(
     """
     spark = docs.sparkSession
     sent = spark.sparkContext.broadcast(tokenizer_json)
-    end = np.array([end_id], np.uint32).tobytes()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _worker_encoder(sent.value), TaskContext.get().partitionId()
-        keys, rows, size, first = [], [], 0, 0
+        encoder, part = _worker_encoder(sent.value, end_id), TaskContext.get().partitionId()
+        keys, ids, ends, first = [], [], [np.zeros(1, np.int64)], 0
 
         def shard() -> pa.RecordBatch:
-            ends = np.cumsum([len(r) // 4 for r in rows])
-            ids = np.frombuffer(b"".join(rows), np.uint32)
-            small = ids.astype(np.uint16) if ids.max() < 1 << 16 else ids
-            row = [part, first, len(ids), keys, ends, WaveletMatrix.build(small).to_bytes()]
+            every = np.concatenate(ids)
+            row = [part, first, len(every), pa.concat_arrays(keys), np.concatenate(ends[1:])]
+            small = every.astype(np.uint16) if every.max() < 1 << 16 else every
+            row.append(WaveletMatrix.build(small).to_bytes())
             types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             names = ["part", "first_token", "tokens", "keys", "ends", "ids"]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
 
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for one, ids in zip(batch.column(0).to_pylist(), encoder.packed(texts)):
-                keys.append(one)
-                rows.append(ids + end)
-                size += len(rows[-1]) // 4
-                if size >= shard_tokens:
+        few = (b[i : i + TEXTS_AT_ONCE] for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE))
+        for batch in few:
+            found, found_ends = encoder.encode(batch.column(1))
+            start = 0  # documents of the batch before this one are in a shard
+            while start < batch.num_rows:
+                at = found_ends[start - 1] if start else 0
+                room = shard_tokens - ends[-1][-1]
+                stop = min(np.searchsorted(found_ends, at + room) + 1, batch.num_rows)
+                keys.append(batch.column(0)[start:stop])
+                ids.append(found[at : found_ends[stop - 1]])
+                ends.append(ends[-1][-1] + found_ends[start:stop] - at)
+                start = stop
+                if ends[-1][-1] >= shard_tokens:
                     yield shard()
-                    first += size
-                    keys, rows, size = [], [], 0
-        if rows:
+                    first += int(ends[-1][-1])
+                    keys, ids, ends = [], [], [np.zeros(1, np.int64)]
+        if keys:
             yield shard()
 
     order = [F.col("_key"), F.col("_hash")]
