@@ -275,16 +275,20 @@ def _out_of_int(c: str):
     return F.col(c).isNotNull() & ((F.col(c) < INT_MIN) | (F.col(c) > INT_MAX))
 
 
-def constraint_report(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def constraint_report(
+    customers: DataFrame, orders: DataFrame, known_ids: DataFrame | None = None
+) -> DataFrame:
     """Validate rows against the target tables' rules; one row per rule, always twelve.
 
     ``customers`` has customer_id and customer_name; ``orders`` has order_id, customer_id,
     order_date and either ``amount`` (before the cut to decimal(10,2)) or total_amount.
     Keys are compared exactly. Unique rules count rows minus distinct keys; foreign_key
-    counts orders whose non-null customer id is not a customers id.
+    counts orders whose non-null customer id is not a customers id, or not in ``known_ids``
+    (customer_id column) where other customers are stored already.
     Columns: table_name, rule, violations bigint.
     """
     amount = "amount" if "amount" in orders.columns else "total_amount"
+    known_ids = customers if known_ids is None else known_ids
 
     cust_keys = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
     cust_row = cust_keys.agg(
@@ -320,7 +324,7 @@ def constraint_report(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows")
     )
     fk_row = per_customer.join(
-        customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct(),
+        known_ids.select("customer_id").where(F.col("customer_id").isNotNull()).distinct(),
         "customer_id",
         "left_anti",
     ).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("foreign_key"))

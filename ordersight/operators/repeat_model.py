@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -58,6 +59,16 @@ def customer_features(orders: DataFrame) -> DataFrame:
     )
 
 
+def merged_features(*parts: DataFrame) -> DataFrame:
+    """The features over several sets of orders, from the features over each of them."""
+    every = reduce(DataFrame.unionByName, parts).groupBy("customer_id")
+    totals = every.agg(
+        F.sum("total_orders").alias("total_orders"),
+        F.sum("total_revenue").cast("decimal(20,2)").alias("total_revenue"),
+    )
+    return totals.withColumn("is_repeat", (F.col("total_orders") > 1).cast("int"))
+
+
 def return_features(orders: DataFrame, cutoff: _dt.date, end: _dt.date) -> DataFrame:
     """Per-customer features before ``cutoff``, labelled by what happened afterwards.
 
