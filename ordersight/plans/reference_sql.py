@@ -449,3 +449,66 @@ SELECT CAST(order_date AS DATE) AS date,
        CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_amount,
        count(*) AS order_count
 FROM clean_orders GROUP BY 1"""
+
+# --- imports on top of earlier ones -----------------------------------------------------
+
+_LATER = r"coalesce(nullif(regexp_extract(source_file, '_([0-9]{8})\.csv$', 1), '') >= '20250601', false)"
+
+
+def _firsts(name: str) -> str:
+    """Customers and first complete orders of the ``earlier`` or the ``later`` exports."""
+    part = f"{_LATER} = {name == 'later'}"
+    return f"""
+{name}_customers AS (
+  SELECT DISTINCT {_id('customer_id')} AS customer_id FROM customer_export
+  WHERE {_id('customer_id')} IS NOT NULL AND {part}
+),
+{name}_firsts AS (
+  SELECT {_nt('display_order_id')} AS order_id, {_id('customer_id')} AS customer_id,
+         {_nt('total_amount')} AS amount_text, created_at
+  FROM order_export
+  WHERE {part} AND {_nt('display_order_id')} IS NOT NULL
+    AND {_id('customer_id')} IS NOT NULL AND {_nt('total_amount')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {_nt('display_order_id')} ORDER BY source_file, line_no) = 1
+)"""
+
+
+_APPENDED = f"""WITH {_firsts('earlier')}, {_firsts('later')},
+all_customers AS (FROM earlier_customers UNION FROM later_customers),
+stored_before AS (
+  SELECT * FROM earlier_firsts WHERE customer_id IN (FROM earlier_customers)
+),
+added AS (
+  SELECT * FROM later_firsts WHERE customer_id IN (FROM all_customers)
+    AND order_id NOT IN (SELECT order_id FROM stored_before)
+),
+stored_after AS (FROM stored_before UNION ALL FROM added)"""
+
+IMPORT_APPEND_SQL = f"""{_APPENDED}
+SELECT 'customers' AS table_name, CAST(customer_id AS VARCHAR) AS key,
+       CASE WHEN customer_id IN (FROM earlier_customers) THEN 'stored' ELSE 'new' END AS status
+FROM later_customers
+UNION ALL
+SELECT 'orders', order_id,
+       CASE WHEN order_id IN (SELECT order_id FROM stored_before) THEN 'stored'
+            WHEN customer_id IN (FROM all_customers) THEN 'new' ELSE 'unknown_customer' END
+FROM later_firsts"""
+
+QUARANTINE_REPLAY_SQL = f"""{_APPENDED},
+released AS (
+  SELECT {_nt('display_order_id')} AS order_id, {_id('customer_id')} AS customer_id,
+         {_nt('total_amount')} AS amount_text, created_at
+  FROM order_export
+  WHERE NOT {_LATER} AND {_id('customer_id')} NOT IN (FROM earlier_customers)
+    AND {_id('customer_id')} IN (FROM all_customers)
+    AND {_nt('display_order_id')} IS NOT NULL AND {_nt('total_amount')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {_nt('display_order_id')} ORDER BY source_file, line_no) = 1
+)
+SELECT order_id, customer_id, CAST({_amount('amount_text')} AS DECIMAL(10,2)) AS total_amount,
+       {_ts('created_at', LOAD_TIME)} AS order_date
+FROM released WHERE order_id NOT IN (SELECT order_id FROM stored_after)"""
+
+FEATURES_AFTER_APPEND_SQL = f"""{_APPENDED}
+SELECT customer_id, count(*) AS total_orders,
+       CAST(sum(CAST({_amount('amount_text')} AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS total_revenue
+FROM stored_after GROUP BY customer_id"""
