@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
+import pytest
 from conftest import assert_same_rows
 
 from ordersight.functions.parsing import parse_amount, parse_customer_id, parse_order_time
@@ -79,13 +82,36 @@ def test_large_csv_file_is_numbered_across_splits(spark, scratch):
         f.write("customer_id\n" + "".join(f"{i}\n" for i in range(2, 5002)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        found = read_export_csv(spark, scratch, ["customer_id"], multi_line=False)
+        found = read_export_csv(spark, scratch, ["customer_id"])
         assert found.count() == 5000
         assert found.where("line_no != int(customer_id)").count() == 0
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_across_splits(spark, scratch, line_end):
+    # Made-up notes: quotes, commas and line breaks that fall on any border of the splits.
+    rng = random.Random(len(line_end))
+    piece = ["\n", '"', ",", "word", " ", "", "\n\n", '""', "é"]
+    rows = [(str(i), "".join(rng.choices(piece, k=rng.randint(0, 40)))) for i in range(2, 1500)]
+    header = ["id", "note", *(f"more{i}" for i in range(150))]
+    with open(os.path.join(scratch, "notes.csv"), "w", newline="", encoding="utf-8") as f:
+        writer = csv.writer(f, lineterminator=line_end, quoting=csv.QUOTE_ALL)
+        writer.writerow(header)
+        writer.writerows([*row, "x"] for row in rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        found = read_export_csv(spark, scratch, ["note", "id", "more0", "more149"])
+        lines = spark.read.text(scratch)
+        assert lines.rdd.getNumPartitions() > 10
+        assert sorted((r.line_no, r.id, r.note, r.more0, r.more149) for r in found.collect()) == [
+            (int(i), i, note, "x", None) for i, note in rows
+        ]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_tables_can_be_queried_before_the_first_import(spark, scratch):
     assert catalog.register_loaded_tables(spark, scratch, "before_import") == []
     for table in ("customers", "orders"):
