@@ -6,8 +6,10 @@ densities holds the article, up to the ``<article>`` or ``<main>`` around it. Ea
 it or beside one of its parents belongs to it if the block's own density reaches the least one
 met on the path from the body, or if it is another ``<article>``; a heading goes with the block
 behind it. Elements that name themselves as menus, headers, footers, sidebars, notices, adverts,
-forms or comments never take part; where only a compound name says so, such as ``search-results``,
-a part of the article stays if it is as dense as the text.
+forms or comments never take part, unless they hold the page's first article or title and more
+text than is left without them: then the name tells of a page's layout, as in
+``page-with-sidebar``. Where only a compound name says so, such as ``search-results``, a part of
+the article stays if it is as dense as the text.
 
 A null or empty page, and one without text, gives the empty string. Unclosed and stray tags
 are accepted. White space inside a block becomes one space, and blocks are joined by an empty
@@ -17,6 +19,7 @@ line.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from math import e, log
 
@@ -26,7 +29,8 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*>?"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    # Quotes only count behind "="; a tag that isn't closed ends where the next one begins.
+    r"|<(/?)([a-zA-Z][^\s/<>]*)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+)(?:>|(?=<)|\Z)",
     re.DOTALL,
 )
 LABEL = re.compile(
@@ -67,7 +71,7 @@ class Node:
     """An element with what it holds: characters and tags, in all and in links."""
 
     __slots__ = (
-        *("tag", "parent", "children", "skip", "labelled", "certain"),
+        *("tag", "parent", "children", "skip", "labelled", "certain", "block", "in_article"),
         *("chars", "tags", "link_chars", "link_tags"),
     )
 
@@ -76,6 +80,9 @@ class Node:
         # Whether it is left out, and whether only a label says so.
         self.skip, self.labelled = skip or labelled, labelled and not skip
         self.certain = False
+        # The nearest element that isn't inline, and whether it is in an <article>.
+        self.block = parent.block if parent and tag in INLINE else self
+        self.in_article = tag == "article" or bool(parent and parent.in_article)
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         if parent:
             parent.children.append(self)
@@ -107,7 +114,16 @@ def names_itself(attributes: str) -> bool:
 def parse(html: str) -> Node:
     """The element tree of a page; texts are strings among the children."""
     root = node = Node("body", None)
-    at = 0
+    at, opened = 0, Counter()
+
+    def leave(last: Node) -> Node:
+        """Leave all open elements up to this one."""
+        inner = node
+        while inner is not last.parent:
+            opened[inner.tag] -= 1
+            inner = inner.parent
+        return inner
+
     while at < len(html):
         match = TOKEN.search(html, at)
         if text := html[at : match.start() if match else len(html)]:
@@ -119,23 +135,17 @@ def parse(html: str) -> Node:
         if not tag or tag in ("html", "body"):
             continue
         if end:
-            up = node
-            while up and up.tag != tag:
-                up = up.parent
-            node = up.parent if up and up.parent else node
+            if opened[tag]:
+                up = node
+                while up.tag != tag:
+                    up = up.parent
+                node = leave(up)
             continue
         if tag not in INLINE:
-            up = node
-            while up.tag in INLINE:
-                up = up.parent or up
-                if up is root:
-                    break
+            up = node.block
             if up.tag in CLOSED_BY_BLOCK or up.tag in CLOSED_BY_SAME and up.tag == tag:
-                node = up.parent
-        inside = node
-        while inside and inside.tag != "article":
-            inside = inside.parent
-        skip = tag in BOILERPLATE or tag == "header" and not inside
+                node = leave(up)
+        skip = tag in BOILERPLATE or tag == "header" and not node.in_article
         new = Node(tag, node, skip, bool(attributes) and is_labelled(tag, attributes))
         new.certain = new.labelled and names_itself(attributes)
         if tag in RAW:
@@ -143,9 +153,37 @@ def parse(html: str) -> Node:
             at = close.end() if close else len(html)
         elif tag not in VOID and not attributes.endswith("/"):
             node = new
+            opened[tag] += 1
     return root
 
 
+def keep_wrappers(root: Node) -> None:
+    """Take elements back in that a label, or a form around the page, would leave out although
+    they hold the first article or title, and more text than the page has without them."""
+    nodes, todo = [], [root]
+    while todo:
+        nodes.append(node := todo.pop())
+        parts = [c for c in reversed(node.children) if isinstance(c, Node)]
+        todo += [c for c in parts if not c.skip or c.labelled or c.tag == "form"]
+    chars, shown = Counter(), Counter()  # characters outside links; those not left out so far
+    for node in reversed(nodes):
+        own = sum(len(" ".join(c.split())) for c in node.children if isinstance(c, str))
+        chars[id(node)] += own
+        shown[id(node)] += own
+        if node.parent and node.tag != "a":
+            chars[id(node.parent)] += chars[id(node)]
+            shown[id(node.parent)] += 0 if node.skip else shown[id(node)]
+    rest = shown[id(root)]
+    found = [n for n in nodes if n.tag in ("article", "main")] or [n for n in nodes if n.tag == "h1"]
+    if not (found or rest):  # nothing but labelled parts: the largest is the text
+        found = sorted((n for n in nodes if n.skip and not n.certain), key=lambda n: -chars[id(n)])
+    node = found[0] if found else None
+    while node:
+        if node.skip and chars[id(node)] > rest:
+            node.skip = node.labelled = False
+        node = node.parent
+
+
 def measure(root: Node) -> list[Node]:
     """Fill in every node's counts, without what is skipped; returns the nodes that count."""
     nodes, todo = [], [root]
@@ -196,6 +234,7 @@ def article(root: Node) -> list[Node]:
 
     The parents' other children are taken out unless they are part of the text.
     """
+    keep_wrappers(root)
     nodes = measure(root)
     if not root.chars:
         return []
@@ -231,7 +270,7 @@ def settle(path: list[Node], limit: float) -> None:
     An ``<article>`` keeps its lists of links, such as references; elsewhere those with short
     links are menus.
     """
-    top = path[0]
+    top, chosen = path[0], set(map(id, path))
     todo = [(path[-1], False)]
     while todo:
         node, inside = todo.pop()
@@ -242,18 +281,12 @@ def settle(path: list[Node], limit: float) -> None:
                 measure(child)
                 dense = not child.certain and text_density(child) >= limit
                 child.skip = not (dense or is_heading(child))
-            elif child not in path and link_list(child) and not inside_article(child):
+            elif id(child) not in chosen and link_list(child) and not child.in_article:
                 child.skip = child.skip or child.link_chars < MENU_LINK * child.link_tags
             if not child.skip:
                 todo.append((child, inside or child is top))
 
 
-def inside_article(node: Node | None) -> bool:
-    while node and node.tag != "article":
-        node = node.parent
-    return node is not None
-
-
 def belonging(node: Node, inside: Node | None, limit: float) -> list:
     """The children of a node that are part of the main text.
 
@@ -289,10 +322,16 @@ def belonging(node: Node, inside: Node | None, limit: float) -> list:
 
 def is_heading(node: Node) -> bool:
     """Whether all text of a node is in headings."""
-    if node.tag in HEADINGS:
-        return True
-    parts = [c for c in node.children if (c.strip() if isinstance(c, str) else not c.skip and c.chars)]
-    return bool(parts) and all(isinstance(c, Node) and is_heading(c) for c in parts)
+    todo = [node]
+    while todo:
+        node = todo.pop()
+        if node.tag in HEADINGS:
+            continue
+        parts = [c for c in node.children if (c.strip() if isinstance(c, str) else not c.skip and c.chars)]
+        if not parts or any(isinstance(c, str) for c in parts):
+            return False
+        todo += parts
+    return True
 
 
 def link_list(node: Node) -> bool:
