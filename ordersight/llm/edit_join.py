@@ -120,9 +120,15 @@ def _common(a: str, b: str, part) -> int:
     return at
 
 
+def text_hash(text: str) -> Column:
+    """Tells rows apart that share a key but not their text."""
+    return F.xxhash64(F.col(text))
+
+
 def counted_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Rows ``doc, at, line`` for the lines that aren't blank."""
-    lines = docs.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
+    """Rows ``doc, at, line`` for the lines that aren't blank; ``doc`` is key and text's hash."""
+    doc = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), text_hash(text).alias("hash")))
+    lines = docs.select(doc.alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     return lines.where(F.col("line").rlike(r"\S"))
 
 
@@ -234,9 +240,11 @@ def _links(lines: list[tuple[int, str]], edits: int) -> list[tuple[int, int]]:
 def repeated_lines(
     docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 2
 ) -> DataFrame:
-    """Rows ``key, lines``: the numbers, from 0, of each document's lines that are repeats.
+    """Rows ``key, text_hash, lines``: the numbers, from 0, of each document's lines that are repeats.
 
-    Documents without any have no row.
+    Documents without any have no row. Where several rows share a key, :func:`text_hash` tells
+    which of them is meant; rows that agree in both are one document, and their lines don't
+    count as repeats of each other. Rows without a key are left alone.
     """
     lines = counted_lines(docs, key, text).select("doc", "at", F.xxhash64("line").alias("line"))
     lines = materialize(lines.where("doc is not null"))
@@ -248,7 +256,7 @@ def repeated_lines(
     )
     repeats = lines.join(first.where("n > 1"), "line").where("first != struct(doc, at)")
     found = repeats.groupBy("doc").agg(F.array_sort(F.collect_set("at")).alias("lines"))
-    return found.withColumnRenamed("doc", key)
+    return found.select(F.col("doc.key").alias(key), F.col("doc.hash").alias("text_hash"), "lines")
 
 
 def without_lines(text: str | Column, lines: str | Column) -> Column:

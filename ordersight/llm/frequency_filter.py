@@ -12,12 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BITS = 16
 HASHES = 6
 LOG_BASE = 2.0
+MAX_LEVEL = 64  # of the largest 64-bit count; asking ends there even if the filter is full
 
 
 def mix(keys: np.ndarray) -> np.ndarray:
@@ -37,6 +38,12 @@ def count_of(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, LOG_BASE ** (levels - 0.5), 0.0)
 
 
+def rounded(count: str) -> Column:
+    """What :func:`count_of` gives for the level of a count, as a Spark expression."""
+    steps = F.floor(F.log(F.col(count).cast("double")) / float(np.log(LOG_BASE)) + 1e-9)
+    return F.pow(F.lit(LOG_BASE), steps + 0.5)
+
+
 def _bit(mixed: np.ndarray, level: int, number: int) -> np.ndarray:
     """The place in its block of each key's bit of this number at a level."""
     spread = mix(mixed + np.uint64(level))
@@ -55,7 +62,7 @@ class FrequencyFilter(NamedTuple):
         mixed = mix(keys)
         block = (mixed % np.uint64(len(self.blocks))).astype(np.int64)
         left, now = np.arange(len(keys)), 1
-        while len(left):
+        while len(left) and now <= MAX_LEVEL:
             for number in range(HASHES):
                 bit = _bit(mixed[left], now, number)
                 left = left[self.blocks[block[left], bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1]

@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.llm.frequency_filter import FrequencyFilter, build_filter, count_of, level
+from ordersight.llm.frequency_filter import FrequencyFilter, build_filter, count_of, level, rounded
 from ordersight.session import materialize
 
 # At most this many words are broadcast.
@@ -141,7 +141,9 @@ def train(docs: DataFrame, text: str) -> LanguageModel:
     # A pair seen once tells less than its words' own counts do.
     pairs = materialize(pairs.where("n > 1"))
     pairs = pairs.where(F.col("n") >= _cutoff(pairs, FILTER_LEVELS, lambda n: int(level(np.array([n]))[0])))
-    for row in pairs.groupBy(F.shiftright("key", 32).alias("before")).agg(F.sum("n").alias("n")).toLocalIterator():
+    # The filter answers with rounded counts; only their sum makes the probabilities add up to 1.
+    followed = pairs.groupBy(F.shiftright("key", 32).alias("before")).agg(F.sum(rounded("n")).alias("n"))
+    for row in followed.toLocalIterator():
         frequent.followed[row.before] = row.n
     ready = frequent._replace(pairs=build_filter(pairs, FILTER_BLOCKS))
     return LanguageModel(words, total or 0, distinct, spark.sparkContext.broadcast(ready))
@@ -203,7 +205,9 @@ def _score_chunk(
 
 
 def score(docs: DataFrame, key: str, text: str, model: LanguageModel) -> DataFrame:
-    """Rows ``key, n_tokens, n_known, word_score, score`` for every key.
+    """Rows ``key, n_tokens, n_known, word_score, score``, one for every row of ``docs``.
+
+    Rows that share a key, or have none, are scored each by itself.
 
     ``word_score`` is the log10 probability by word counts alone, ``score`` the model's.
     """
@@ -216,19 +220,22 @@ def score(docs: DataFrame, key: str, text: str, model: LanguageModel) -> DataFra
         parts = [_score_chunk(frequent, number, bottom, *c) for c in token_chunks(texts, 200_000)]
         return pa.concat_arrays(parts) if parts else pa.array([], SCORED)
 
-    rows = docs.select(F.col(key).alias("doc"), scored(F.coalesce(F.col(text), F.lit(""))).alias("s"))
-    rows = materialize(rows.select("doc", "s.*"))
-    rare = rows.select("doc", F.explode("rare").alias("word")).groupBy("doc", "word").count()
+    number = F.monotonically_increasing_id().alias("row")
+    rows = docs.select(number, F.col(key).alias("doc"), scored(F.coalesce(F.col(text), F.lit(""))).alias("s"))
+    rows = materialize(rows.select("row", "doc", "s.*"))
+    rare = rows.select("row", "doc", F.explode("rare").alias("word")).groupBy("row", "doc", "word").count()
     rare = rare.join(model.words, "word", "left").select(
+        "row",
         "doc",
         F.lit(0).cast("long").alias("n_tokens"),
         F.when(F.col("n").isNotNull(), F.col("count")).otherwise(0).alias("known"),
         (F.col("count") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(bottom))).alias("word_score"),
     )
-    parts = rare.withColumn("score", F.col("word_score")).union(rows.select("doc", "n", "known", "word", "pair"))
-    return parts.groupBy(F.col("doc").alias(key)).agg(
+    parts = rare.withColumn("score", F.col("word_score")).union(rows.select("row", "doc", "n", "known", "word", "pair"))
+    found = parts.groupBy("row", F.col("doc").alias(key)).agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum("known").alias("n_known"),
         F.sum("word_score").alias("word_score"),
         F.sum("score").alias("score"),
     )
+    return found.drop("row")

@@ -125,7 +125,8 @@ def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = edit_join.repeated_lines(docs)
     lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines")
-    return docs.select("doc_id", lines).join(found, "doc_id", "left").select(
+    docs = docs.select("doc_id", edit_join.text_hash("text").alias("text_hash"), lines)
+    return docs.join(found, ["doc_id", "text_hash"], "left").select(
         "doc_id", "n_lines", F.coalesce("lines", F.array().cast("array<int>")).alias("repeated_lines")
     )
 
