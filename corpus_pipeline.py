@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents it keeps, with the columns
 of ``documents``; the last one returns the kept documents' token ids. ``sf_dir`` is the folder
 with the other tables. Between stages the documents are written as Parquet and read again.
+
+A null text counts as an empty one. Documents without a ``doc_id`` end at the first stage. Rows that
+share a ``doc_id`` are drawn, dropped as near-duplicates and dropped for a benchmark item
+together, but each keeps or loses lines by its own text.
 """
 
 from __future__ import annotations
@@ -31,10 +35,11 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated lines out of the texts; a document of which nothing is left goes."""
     repeats = edit_join.repeated_lines(docs.select("doc_id", "text"))
-    repeats = repeats.withColumnRenamed("lines", "__repeated_lines")
+    repeats = repeats.withColumnsRenamed({"lines": "__repeated_lines", "text_hash": "__text_hash"})
     text = edit_join.without_lines("text", "__repeated_lines")
     changed = F.col("__repeated_lines").isNotNull()
-    rows = docs.join(repeats, "doc_id", "left").withColumn("text", text)
+    rows = docs.withColumn("__text_hash", edit_join.text_hash("text"))
+    rows = rows.join(repeats, ["doc_id", "__text_hash"], "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         size = F.length("text").cast(docs.schema["n_chars"].dataType)
         rows = rows.withColumn("n_chars", F.when(changed, size).otherwise(F.col("n_chars")))
