@@ -22,6 +22,7 @@ from ordersight.operators import (
     cleaning,
     corrections,
     filter_batch,
+    history,
     integrity,
     repeat_model,
     reports,
@@ -49,6 +50,12 @@ REPORT_TOTAL_SPENT = Decimal("250.00")
 # before the second.
 FORECAST_START = _dt.date(2025, 1, 1)
 FORECAST_END = _dt.date(2025, 7, 1)
+# Month-end closes from January 2023 to December 2025.
+CLOSES = [
+    _dt.date(y + m // 12, m % 12 + 1, 1) - _dt.timedelta(days=1)
+    for y in (2023, 2024, 2025)
+    for m in range(1, 13)
+]
 
 
 def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -377,6 +384,24 @@ def return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# --- changes over time ----------------------------------------------------------------
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders without a readable time carry the load time and are left out."""
+    orders = loaded_tables(spark, data_dir, materialized=False)[1]
+    return history.cohort_retention(orders, LOAD_TIME.date())
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = loaded_tables(spark, data_dir, materialized=False)[1]
+    return history.customer_history(read_customer_export(spark, data_dir), orders)
+
+
+def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.revenue_as_reported(*_raw(spark, data_dir), CLOSES, LOAD_TIME)
+
+
 # --- star-schema model variants (orders of 1996) --------------------------------------
 
 

@@ -512,3 +512,63 @@ FEATURES_AFTER_APPEND_SQL = f"""{_APPENDED}
 SELECT customer_id, count(*) AS total_orders,
        CAST(sum(CAST({_amount('amount_text')} AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS total_revenue
 FROM stored_after GROUP BY customer_id"""
+
+COHORT_RETENTION_SQL = f"""{_CLEAN},
+dated AS (
+  SELECT customer_id, total_amount, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM clean_orders WHERE order_date < TIMESTAMP '2025-07-01'
+),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM dated GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       (SELECT count(*) FROM cohorts c WHERE c.cohort_month = cohorts.cohort_month) AS cohort_customers,
+       count(DISTINCT customer_id) AS active_customers,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) AS revenue
+FROM dated JOIN cohorts USING (customer_id) GROUP BY 1, 2, 3"""
+
+_DIGITS = r"nullif(regexp_extract({}, '_([0-9]{{8}})\.csv$', 1), '')"
+
+CUSTOMER_HISTORY_SQL = f"""{_CLEAN},
+dated AS (
+  SELECT customer_id, {_name('name')} AS customer_name, _s1, _s2,
+         coalesce(CAST(try_strptime({_DIGITS.format('_s1')}, '%Y%m%d') AS DATE), DATE '1970-01-01') AS day
+  FROM cust_parsed WHERE customer_id IS NOT NULL
+),
+names AS (
+  SELECT * FROM dated QUALIFY row_number() OVER (PARTITION BY customer_id, day ORDER BY _s1, _s2) = 1
+),
+changes AS (
+  SELECT * FROM names
+  QUALIFY lag(customer_name) OVER (PARTITION BY customer_id ORDER BY day) IS DISTINCT FROM customer_name
+),
+versions AS (
+  SELECT customer_id, customer_name, day AS valid_from,
+         lead(day) OVER (PARTITION BY customer_id ORDER BY day) AS valid_to,
+         row_number() OVER (PARTITION BY customer_id ORDER BY day) AS version
+  FROM changes
+)
+SELECT v.customer_id, customer_name, valid_from, valid_to, count(order_id) AS orders,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) AS revenue
+FROM versions v LEFT JOIN clean_orders o
+  ON o.customer_id = v.customer_id AND (order_date >= valid_from OR version = 1)
+  AND (valid_to IS NULL OR order_date < valid_to)
+GROUP BY ALL"""
+
+REVENUE_AS_REPORTED_SQL = f"""{_CLEAN},
+closes AS (
+  SELECT CAST(m + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS close_date
+  FROM range(TIMESTAMP '2023-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH) t(m)
+),
+known_customers AS (
+  SELECT DISTINCT close_date, customer_id FROM cust_parsed, closes
+  WHERE {_DIGITS.format('_s1')} <= strftime(close_date, '%Y%m%d') OR close_date = DATE '2025-12-31'
+),
+known_orders AS (
+  SELECT close_date, o.* FROM ord_parsed o, closes
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND amount_text IS NOT NULL
+    AND ({_DIGITS.format('_s1')} <= strftime(close_date, '%Y%m%d') OR close_date = DATE '2025-12-31')
+  QUALIFY row_number() OVER (PARTITION BY close_date, order_id ORDER BY _s1, _s2) = 1
+)
+SELECT close_date, CAST(date_trunc('month', {_ts('created_at', LOAD_TIME)}) AS DATE) AS order_month,
+       count(*) AS orders,
+       CAST(coalesce(sum(TRY_CAST({_amount('amount_text')} AS DECIMAL(10,2))), 0) AS DECIMAL(20,2)) AS revenue
+FROM known_orders JOIN known_customers USING (close_date, customer_id) GROUP BY 1, 2"""
