@@ -1,9 +1,9 @@
 """A log-frequency Bloom filter: roughly how often each key occurred, in few bits.
 
-A count is stored as its level, the rounded logarithm, by setting bits for the key at every
-level up to it. Asking goes up from level 1 until a bit is missing. A key may thus seem more
-frequent than it was, rarely, but never less. The filter's size is fixed, which bounds what is
-broadcast.
+A count is stored as its level, by setting bits for the key at every level up to it. Levels are
+the counts themselves up to ``EXACT`` and then grow by the factor ``LOG_BASE``. Asking goes up
+from level 1 until a bit is missing. A key may thus seem more frequent than it was, rarely, but
+never less. Keys are unsigned 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -12,13 +12,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BITS = 16
-HASHES = 6
-LOG_BASE = 2.0
-MAX_LEVEL = 64  # of the largest 64-bit count; asking ends there even if the filter is full
+BLOCK_BYTES = (1 << BLOCK_BITS) // 8
+# Bits of a filter for each key and level, for every hash function: keeps half of them unset.
+BITS_PER_HASH = 1.45
+EXACT = 25
+LOG_BASE = 1.04
+MAX_LEVEL = 1100  # of the largest 64-bit count; asking ends there even if the filter is full
 
 
 def mix(keys: np.ndarray) -> np.ndarray:
@@ -30,23 +33,23 @@ def mix(keys: np.ndarray) -> np.ndarray:
 
 def level(counts: np.ndarray) -> np.ndarray:
     """The level that stands for a count of at least 1."""
-    return 1 + np.floor(np.log(np.maximum(counts, 1)) / np.log(LOG_BASE) + 1e-9).astype(np.int64)
+    above = EXACT + np.floor(np.log(np.maximum(counts, EXACT) / EXACT) / np.log(LOG_BASE) + 1e-9)
+    return np.where(counts <= EXACT, counts, above).astype(np.int64)
 
 
 def count_of(levels: np.ndarray) -> np.ndarray:
     """The count in the middle of a level; 0 for level 0."""
-    return np.where(levels > 0, LOG_BASE ** (levels - 0.5), 0.0)
+    return np.where(levels <= EXACT, levels, EXACT * LOG_BASE ** (levels - EXACT + 0.5))
 
 
-def rounded(count: str) -> Column:
-    """What :func:`count_of` gives for the level of a count, as a Spark expression."""
-    steps = F.floor(F.log(F.col(count).cast("double")) / float(np.log(LOG_BASE)) + 1e-9)
-    return F.pow(F.lit(LOG_BASE), steps + 0.5)
+def _block(keys: np.ndarray, blocks: int) -> np.ndarray:
+    """Ascending with the keys, so that sorted keys go through the filter from end to end."""
+    return ((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
 
 
-def _bit(mixed: np.ndarray, level: int, number: int) -> np.ndarray:
+def _bit(keys: np.ndarray, level: int, number: int) -> np.ndarray:
     """The place in its block of each key's bit of this number at a level."""
-    spread = mix(mixed + np.uint64(level))
+    spread = mix(keys + np.uint64(level))
     step = (spread >> np.uint64(32)) | np.uint64(1)
     return ((spread + np.uint64(number) * step) & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
 
@@ -55,43 +58,50 @@ class FrequencyFilter(NamedTuple):
     """``blocks`` has one row of bytes per block; a key's bits are all in one block."""
 
     blocks: np.ndarray
+    hashes: int
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each key (unsigned 64-bit), 0 for keys that weren't put in."""
+        """The level of each key, 0 for keys that weren't put in."""
         found = np.zeros(len(keys), np.int64)
-        mixed = mix(keys)
-        block = (mixed % np.uint64(len(self.blocks))).astype(np.int64)
+        block = _block(keys, len(self.blocks))
         left, now = np.arange(len(keys)), 1
         while len(left) and now <= MAX_LEVEL:
-            for number in range(HASHES):
-                bit = _bit(mixed[left], now, number)
+            for number in range(self.hashes):
+                bit = _bit(keys[left], now, number)
                 left = left[self.blocks[block[left], bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1]
             found[left] = now
             now += 1
         return found
 
 
-def build_filter(counts: DataFrame, blocks: int = 2048) -> FrequencyFilter:
-    """The filter of rows ``key`` (long) and ``n``; each block is filled by one task."""
+def fill(keys: np.ndarray, counts: np.ndarray, hashes: int, blocks: int | None = None) -> FrequencyFilter:
+    """The filter of these keys, by default as large as they need. Sorted keys are faster."""
+    levels = level(counts)
+    if blocks is None:
+        blocks = 1 + int(levels.sum() * hashes * BITS_PER_HASH) // (1 << BLOCK_BITS)
+    bits = np.zeros(blocks << BLOCK_BITS, bool)
+    for now in range(1, int(levels.max(initial=0)) + 1):
+        keys, levels = keys[levels >= now], levels[levels >= now]
+        start = _block(keys, blocks) << BLOCK_BITS
+        for number in range(hashes):
+            bits[start + _bit(keys, now, number)] = True
+    return FrequencyFilter(np.packbits(bits, bitorder="little").reshape(blocks, BLOCK_BYTES), hashes)
 
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(1 << BLOCK_BITS, bool)
-        mixed = mix(rows["key"].to_numpy(np.int64).view(np.uint64))
-        levels = level(rows["n"].to_numpy(np.float64))
-        for now in range(1, int(levels.max()) + 1):
-            for number in range(HASHES):
-                bits[_bit(mixed[levels >= now], now, number)] = True
-        block = int(mixed[0] % np.uint64(blocks))
-        packed = np.packbits(bits, bitorder="little").tobytes()
-        return pd.DataFrame({"block": [block], "bits": [packed]})
+
+def build_filter(counts: DataFrame, blocks: int = 2048, hashes: int = 6) -> FrequencyFilter:
+    """The filter of rows ``key`` (long, a hash) and ``n``; each block is filled by one task."""
+
+    def fill_block(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = rows["key"].to_numpy(np.int64).view(np.uint64)
+        bits = fill(keys, rows["n"].to_numpy(np.int64), hashes, blocks=1).blocks.tobytes()
+        return pd.DataFrame({"block": [int(_block(keys[:1], blocks)[0])], "bits": [bits]})
 
     @F.pandas_udf("int")
     def block_of(keys: pd.Series) -> pd.Series:
-        mixed = mix(keys.to_numpy(np.int64).view(np.uint64))
-        return pd.Series((mixed % np.uint64(blocks)).astype(np.int32))
+        return pd.Series(_block(keys.to_numpy(np.int64).view(np.uint64), blocks).astype(np.int32))
 
-    filled = counts.groupBy(block_of("key").alias("in_block")).applyInPandas(fill, "block int, bits binary")
-    found = np.zeros((blocks, (1 << BLOCK_BITS) // 8), np.uint8)
+    filled = counts.groupBy(block_of("key").alias("in_block")).applyInPandas(fill_block, "block int, bits binary")
+    found = np.zeros((blocks, BLOCK_BYTES), np.uint8)
     for row in filled.toLocalIterator():
         found[row.block] = np.frombuffer(row.bits, np.uint8)
-    return FrequencyFilter(found)
+    return FrequencyFilter(found, hashes)

@@ -1,241 +1,235 @@
-"""Log probabilities of texts under a smoothed word-pair model.
+"""Log probabilities of texts under a smoothed word-pair model of a whole corpus.
 
-Word counts are exact. Frequent words are broadcast; the rest, which grows with the corpus, is
-joined to the texts' rare words. Counts of word pairs are quantised in a log-frequency Bloom
-filter of fixed size (:mod:`.frequency_filter`), which takes the most frequent pairs that fit.
+All words and pairs of words are counted. The model is cut into shards by hash, more of them the
+larger the corpus is: each has the exact counts of its words, and a log-frequency Bloom filter
+with its pairs' quantised counts (:mod:`.frequency_filter`). To score texts, blocks of them send
+each shard the words and pairs that they ask for, and get the counts back.
 
-A word's probability behind another is its pair count plus ``STRENGTH`` times its own
-probability, over the sum of the earlier word's pair counts plus ``STRENGTH``; the pair count
-comes from repeated probes of the filter. Each text ends with an end token, which is also what
-its first word stands behind. A null or empty text has the end token alone.
+A word's probability behind another is their pair count plus ``STRENGTH`` times the word's own
+probability, over the earlier word's count plus ``STRENGTH``. Each text ends with an end token,
+which is also what its first word stands behind. A null or empty text has the end token alone.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.llm.frequency_filter import FrequencyFilter, build_filter, count_of, level, rounded
+from ordersight.llm.frequency_filter import BLOCK_BYTES, FrequencyFilter, count_of, fill, mix
+from ordersight.llm.word_hashes import END, hash_words, joined
 from ordersight.session import materialize
 
-# At most this many words are broadcast.
-FREQUENT_WORDS = 400_000
-# Levels that the filter holds at the intended rate of false answers, about one in a hundred.
-FILTER_BLOCKS = 2048
-FILTER_LEVELS = FILTER_BLOCKS * 6_000
-STRENGTH = 2000.0
-MEMO_WORDS = 300_000
-END = b""
+# Bytes of text that a shard of the model stands for, and that are scored together.
+SHARD_BYTES = 16_000_000
+SCORED_BYTES = 4_000_000
+# Tokens that are counted together before they are sent to the shards.
+COUNTED_TOKENS = 1_500_000
+# So many that false answers for all words that could come next add up to next to nothing.
+HASHES = 20
+STRENGTH = 200.0
+# Within a shard, a pair is known by this many bits of its hash.
+PAIR_BITS = 40
+COUNTS = {"shard": "long", "words": "binary", "word_counts": "binary", "pairs": "binary", "pair_counts": "binary"}
+SHARDS = {"shard": "long", "distinct": "long", "total": "long", "words": "binary", "counts": "binary", "bits": "binary"}
 
 
-def tokens(text: str) -> list[bytes]:
-    """Lower-cased words between ASCII white space, and the end token."""
-    return [*text.encode("utf-8", "replace").lower().split(), END]
+class LanguageModel(NamedTuple):
+    """``shards`` has a row per shard; ``total`` and ``distinct`` count the tokens."""
 
+    shards: DataFrame
+    n_shards: int
+    total: int
+    distinct: int
 
-def word_key(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word)
 
+def _schema(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
-class LanguageModel(NamedTuple):
-    """``words``: all words' counts; the rest is what is broadcast."""
 
-    words: DataFrame
-    total: int
-    distinct: int
-    shared: Broadcast
+def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Ascending with the hashes."""
+    return (hashes >> np.uint64(40)) * np.uint64(shards) >> np.uint64(24)
 
 
-class Frequent(NamedTuple):
-    """The frequent words' sorted keys with their counts, the sum of each one's pair counts as
-    an earlier word, and the filter with the pairs."""
+def pair_codes(tokens: np.ndarray, shards: int) -> np.ndarray:
+    """Shard and key, in one number, of each token together with the one before it.
 
-    keys: np.ndarray
-    counts: np.ndarray
-    followed: np.ndarray
-    pairs: FrequencyFilter | None
+    ``tokens`` are whole texts, so that what stands before a first word is an end token.
+    """
+    before = np.r_[END, tokens[:-1]]
+    hashes = mix(before * np.uint64(0xD6E8FEB86659FD93) + tokens)
+    return _shard_of(hashes, shards) << np.uint64(PAIR_BITS) | hashes & np.uint64((1 << PAIR_BITS) - 1)
 
 
-class _Numbers:
-    """Numbers of words among the frequent ones, -1 for others, with a memo."""
+def _packed(codes: np.ndarray) -> bytes:
+    """Five bytes for each pair's key."""
+    return codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : PAIR_BITS // 8].tobytes()
 
-    def __init__(self, keys: np.ndarray):
-        self.keys, self.memo = keys, {}
 
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        memo = self.memo
-        if new := list({w for w in words if w not in memo}):
-            if len(memo) + len(new) > MEMO_WORDS:
-                memo.clear()
-                new = list(set(words))
-            hashes = np.array([word_key(w) for w in new], np.uint64)
-            at = np.searchsorted(self.keys, hashes)
-            at[at == len(self.keys)] = 0
-            at = np.where(self.keys[at] == hashes, at, -1) if len(self.keys) else at * 0 - 1
-            memo.update(zip(new, at.tolist()))
-        return np.fromiter(map(memo.__getitem__, words), np.int64, len(words))
+def _unpacked(packed: list[bytes]) -> np.ndarray:
+    """Keys from :func:`_packed`, moved up to the highest of 64 bits."""
+    data = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, PAIR_BITS // 8)
+    keys = np.zeros((len(data), 8), np.uint8)
+    keys[:, 8 - PAIR_BITS // 8 :] = data
+    return keys.reshape(-1).view("<u8")
 
 
-def token_chunks(texts, size: int) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """The tokens of as many texts as have ``size`` or more, and where each text starts."""
-    words, starts = [], []
-    for value in texts:
-        starts.append(len(words))
-        words += tokens(value.as_py())
-        if len(words) >= size:
-            yield words, np.array(starts)
-            words, starts = [], []
-    if words:
-        yield words, np.array(starts)
+def _numbers(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def pairs_of(number: _Numbers, words: list[bytes], starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Numbers of the words and of those before them, and both in one integer."""
-    numbers = number(words)
-    before = np.r_[0, numbers[:-1]]
-    before[starts] = number([END])[0]
-    return numbers, before, before << 32 | numbers & 0xFFFFFFFF
+def _by_shard(words: np.ndarray, pairs: np.ndarray, shards: int) -> Iterator[tuple[int, slice, slice]]:
+    """Where each shard's part of the sorted words and pairs is."""
+    numbers = np.arange(shards + 1, dtype=np.uint64)
+    of_words = np.searchsorted(_shard_of(words, shards), numbers)
+    of_pairs = np.searchsorted(pairs >> np.uint64(PAIR_BITS), numbers)
+    for shard in range(shards):
+        own = slice(*of_words[shard : shard + 2]), slice(*of_pairs[shard : shard + 2])
+        if any(part.start < part.stop for part in own):
+            yield shard, *own
+
+
+def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys with their counts added up."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order].astype(np.int64)
+    if not len(keys):
+        return keys, counts
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[starts], np.add.reduceat(counts, starts)
+
+
+def _size(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
 def train(docs: DataFrame, text: str) -> LanguageModel:
     """Count words and pairs of all rows' texts."""
-    spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+    shards = 1 + _size(texts) // SHARD_BYTES
+
+    def counted(blocks: list) -> Iterator[pa.RecordBatch]:
+        tokens, _ = joined(blocks)
+        words, word_counts = np.unique(tokens, return_counts=True)
+        pairs, pair_counts = np.unique(pair_codes(tokens, shards), return_counts=True)
+        word_counts, pair_counts = word_counts.astype("<u4"), pair_counts.astype("<u4")
+        for shard, w, p in _by_shard(words, pairs, shards):
+            row = shard, words[w].tobytes(), word_counts[w].tobytes(), _packed(pairs[p]), pair_counts[p].tobytes()
+            yield pa.record_batch([pa.array([value]) for value in row], list(COUNTS))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks, size = [], 0
         for batch in batches:
-            for value in batch.column(0):
-                counts.update(tokens(value.as_py()))
-                if len(counts) > MEMO_WORDS:
-                    yield _counted(counts)
-                    counts.clear()
-        yield _counted(counts)
-
-    words = texts.mapInArrow(count_words, "word long, n long")
-    words = materialize(words.groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = words.agg(F.sum("n"), F.count("n")).first()
-    keys = words.where(F.col("n") >= _cutoff(words, FREQUENT_WORDS, lambda n: 1)).toPandas()
-    keys["word"] = keys["word"].to_numpy(np.int64).view(np.uint64)
-    keys = keys.sort_values("word")
-    frequent = Frequent(keys["word"].to_numpy(), keys["n"].to_numpy(np.int64), np.zeros(len(keys)), None)
-    sent = spark.sparkContext.broadcast(frequent)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = _Numbers(sent.value.keys)
-        texts = (value for batch in batches for value in batch.column(0))
-        for words, starts in token_chunks(texts, 1_500_000):
-            numbers, before, pairs = pairs_of(number, words, starts)
-            found, counts = np.unique(pairs[(numbers >= 0) & (before >= 0)], return_counts=True)
-            yield pa.record_batch([pa.array(found), pa.array(counts)], ["key", "n"])
-
-    pairs = texts.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    # A pair seen once tells less than its words' own counts do.
-    pairs = materialize(pairs.where("n > 1"))
-    pairs = pairs.where(F.col("n") >= _cutoff(pairs, FILTER_LEVELS, lambda n: int(level(np.array([n]))[0])))
-    # The filter answers with rounded counts; only their sum makes the probabilities add up to 1.
-    followed = pairs.groupBy(F.shiftright("key", 32).alias("before")).agg(F.sum(rounded("n")).alias("n"))
-    for row in followed.toLocalIterator():
-        frequent.followed[row.before] = row.n
-    ready = frequent._replace(pairs=build_filter(pairs, FILTER_BLOCKS))
-    return LanguageModel(words, total or 0, distinct, spark.sparkContext.broadcast(ready))
-
-
-def _counted(counts: Counter) -> pa.RecordBatch:
-    keys = np.array([word_key(w) for w in counts], np.uint64).view(np.int64)
-    return pa.record_batch([pa.array(keys), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
-
-def _cutoff(counts: DataFrame, room: int, size) -> int:
-    """The least power of two from which on the rows of that count or more find room."""
-    power = F.floor(F.log2(F.col("n") + 0.5)).cast("int")
-    rows = dict(counts.groupBy(power).count().collect())
-    cutoff, used = 1 << (max(rows, default=0) + 1), 0
-    for now in sorted(rows, reverse=True):
-        used += rows[now] * size(2 ** (now + 1) - 1)
-        if used > room:
-            break
-        cutoff = 1 << now
-    return cutoff
-
-
-SCORED = pa.struct(
-    [
-        ("n", pa.int64()),
-        ("known", pa.int64()),
-        ("word", pa.float64()),
-        ("pair", pa.float64()),
-        ("rare", pa.list_(pa.int64())),
-    ]
-)
-
-
-def _score_chunk(
-    frequent: Frequent, number: _Numbers, bottom: float, words: list[bytes], starts: np.ndarray
-) -> pa.Array:
-    """A row per text: what its frequent words add to the scores, and the keys of the rest."""
-    numbers, before, pairs = pairs_of(number, words, starts)
-    known = numbers >= 0
-    own, weight = np.ones(len(words)), np.zeros(len(words))
-    own[known] = (frequent.counts[numbers[known]] + 0.5) / bottom
-    weight[before >= 0] = frequent.followed[before[before >= 0]]
-    asked, which = np.unique(pairs[known & (weight > 0)], return_inverse=True)
-    seen = np.zeros(len(words))
-    seen[known & (weight > 0)] = count_of(frequent.pairs.levels(asked.view(np.uint64)))[which]
-    # A rare word's own probability is 1 here and multiplied in by the join with all counts.
-    chance = (np.minimum(seen, weight) + STRENGTH * own) / (weight + STRENGTH)
-    rare = np.array([word_key(words[i]) for i in np.flatnonzero(~known)], np.uint64).view(np.int64)
-    ends = np.r_[0, np.cumsum(np.add.reduceat((~known).astype(np.int64), starts))]
-    columns = [
-        pa.array(np.diff(np.r_[starts, len(words)])),
-        pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-        pa.array(np.add.reduceat(np.log10(own), starts)),
-        pa.array(np.add.reduceat(np.log10(chance), starts)),
-        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare)),
-    ]
-    return pa.StructArray.from_arrays(columns, fields=list(SCORED))
-
-
-def score(docs: DataFrame, key: str, text: str, model: LanguageModel) -> DataFrame:
+            for block in hash_words(batch.column(0)):
+                blocks.append(block)
+                size += len(block[0])
+                if size >= COUNTED_TOKENS:
+                    yield from counted(blocks)
+                    blocks, size = [], 0
+        if blocks:
+            yield from counted(blocks)
+
+    def build(rows: pa.Table) -> pa.Table:
+        words, counts = _merged(_numbers(rows["words"], "<u8"), _numbers(rows["word_counts"], "<u4"))
+        pairs, seen = _merged(_unpacked(rows["pairs"].to_pylist()), _numbers(rows["pair_counts"], "<u4"))
+        bits = fill(pairs, seen, HASHES).blocks
+        shard = rows["shard"][0].as_py()
+        row = shard, len(words), int(counts.sum()), words.tobytes(), counts.tobytes(), bits.tobytes()
+        return pa.table([pa.array([value]) for value in row], list(SHARDS))
+
+    counts = texts.mapInArrow(count, _schema(COUNTS))
+    model = materialize(counts.groupBy("shard").applyInArrow(build, _schema(SHARDS)))
+    total, distinct = model.agg(F.sum("total"), F.sum("distinct")).first()
+    return LanguageModel(model, shards, total or 0, distinct or 0)
+
+
+def chance(pairs: np.ndarray, before: np.ndarray, own: np.ndarray, strength: float = STRENGTH) -> np.ndarray:
+    """Probability of words by the counts of the pairs and of the earlier words."""
+    return (np.minimum(pairs, before) + strength * own) / (before + strength)
+
+
+def _answers(words: np.ndarray, pairs: np.ndarray, known: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the words and levels of the pairs in one shard; zeros if there is none."""
+    seen, levels = np.zeros(len(words), np.int64), np.zeros(len(pairs), np.uint16)
+    if not len(known):
+        return seen, levels
+    keys, counts = _numbers(known["words"], "<u8"), _numbers(known["counts"], "<i8")
+    if len(keys):
+        at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+        seen = np.where(keys[at] == words, counts[at], 0)
+    stored = FrequencyFilter(_numbers(known["bits"], "u1").reshape(-1, BLOCK_BYTES), HASHES)
+    asked, which = np.unique(pairs, return_inverse=True)
+    return seen, stored.levels(asked).astype(np.uint16)[which]
+
+
+def score(docs: DataFrame, key: str, text: str, model: LanguageModel, strength: float = STRENGTH) -> DataFrame:
     """Rows ``key, n_tokens, n_known, word_score, score``, one for every row of ``docs``.
 
     Rows that share a key, or have none, are scored each by itself.
 
     ``word_score`` is the log10 probability by word counts alone, ``score`` the model's.
     """
-    total, distinct, shared = model.total, model.distinct, model.shared
-    bottom = total + 0.5 * (distinct + 1)
-
-    @F.arrow_udf("struct<n:long,known:long,word:double,pair:double,rare:array<long>>")
-    def scored(texts: pa.Array) -> pa.Array:
-        frequent, number = shared.value, _Numbers(shared.value.keys)
-        parts = [_score_chunk(frequent, number, bottom, *c) for c in token_chunks(texts, 200_000)]
-        return pa.concat_arrays(parts) if parts else pa.array([], SCORED)
-
-    number = F.monotonically_increasing_id().alias("row")
-    rows = docs.select(number, F.col(key).alias("doc"), scored(F.coalesce(F.col(text), F.lit(""))).alias("s"))
-    rows = materialize(rows.select("row", "doc", "s.*"))
-    rare = rows.select("row", "doc", F.explode("rare").alias("word")).groupBy("row", "doc", "word").count()
-    rare = rare.join(model.words, "word", "left").select(
-        "row",
-        "doc",
-        F.lit(0).cast("long").alias("n_tokens"),
-        F.when(F.col("n").isNotNull(), F.col("count")).otherwise(0).alias("known"),
-        (F.col("count") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(bottom))).alias("word_score"),
+    shards, bottom = model.n_shards, model.total + 0.5 * (model.distinct + 1)
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    size = _size(rows)
+    blocks = 1 + size // SCORED_BYTES
+    # A small model may have to answer for many texts: each shard then has several copies.
+    copies = 1 + size // (2 * SHARD_BYTES * shards)
+    # The block follows from the row itself, so that a task that is run again finds the same one.
+    block = F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).cast("long")
+    rows = rows.select(block.alias("block"), "key", "text")
+
+    def ask(group: pa.Table) -> pa.Table:
+        tokens, _ = joined(hash_words(group["text"]))
+        words, pairs = np.unique(tokens), np.unique(pair_codes(tokens, shards))
+        block = group["block"][0].as_py()
+        asked = [
+            (block, block % copies, shard, words[w].tobytes(), _packed(pairs[p]))
+            for shard, w, p in _by_shard(words, pairs, shards)
+        ]
+        return pa.table([pa.array(column) for column in zip(*asked)], ["block", "copy", "shard", "words", "pairs"])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        words, pairs = asked["words"].to_pylist(), asked["pairs"].to_pylist()
+        seen, levels = _answers(_numbers(asked["words"], "<u8"), _unpacked(pairs), known)
+        parts = lambda found, sizes: [x.tobytes() for x in np.split(found, np.cumsum(sizes)[:-1])] if sizes else []
+        counts = parts(seen, [len(x) // 8 for x in words])
+        levels = parts(levels, [len(x) * 8 // PAIR_BITS for x in pairs])
+        columns = [asked["block"], asked["shard"], pa.array(counts, pa.binary()), pa.array(levels, pa.binary())]
+        return pa.table(columns, ["block", "shard", "counts", "levels"])
+
+    def add_up(group: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, starts = joined(hash_words(group["text"]))
+        answers = answers.sort_by("shard")
+        seen = _numbers(answers["counts"], "<i8")[np.unique(tokens, return_inverse=True)[1]]
+        which = np.unique(pair_codes(tokens, shards), return_inverse=True)[1]
+        pairs = count_of(_numbers(answers["levels"], "<u2").astype(np.int64))[which]
+        own = (seen + 0.5) / bottom
+        before = np.r_[seen[-1:], seen[:-1]]  # the last token is an end token, like what comes first
+        columns = [
+            group["key"],
+            np.diff(np.r_[starts, len(tokens)]),
+            np.add.reduceat((seen > 0).astype(np.int64), starts),
+            np.add.reduceat(np.log10(own), starts),
+            np.add.reduceat(np.log10(chance(pairs, before, own, strength)), starts),
+        ]
+        return pa.table(columns, ["key", "n_tokens", "n_known", "word_score", "score"])
+
+    asked = rows.groupBy("block").applyInArrow(
+        ask, "block long, copy long, shard long, words binary, pairs binary"
+    )
+    copy = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))).alias("copy")
+    known = model.shards.select("shard", copy, "words", "counts", "bits")
+    answers = asked.groupBy("shard", "copy").cogroup(known.groupBy("shard", "copy")).applyInArrow(
+        answer, "block long, shard long, counts binary, levels binary"
     )
-    parts = rare.withColumn("score", F.col("word_score")).union(rows.select("row", "doc", "n", "known", "word", "pair"))
-    found = parts.groupBy("row", F.col("doc").alias(key)).agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum("known").alias("n_known"),
-        F.sum("word_score").alias("word_score"),
-        F.sum("score").alias("score"),
+    kind = docs.schema[key].dataType.simpleString()
+    found = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        add_up, f"key {kind}, n_tokens long, n_known long, word_score double, score double"
     )
-    return found.drop("row")
+    return found.withColumnRenamed("key", key)
