@@ -17,6 +17,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,8 @@ COUNTED_TOKENS = 1_500_000
 # So many that false answers for all words that could come next add up to next to nothing.
 HASHES = 20
 STRENGTH = 200.0
-# Within a shard, a pair is known by this many bits of its hash.
-PAIR_BITS = 40
+# Within a shard, a pair is known by this many bytes of its hash.
+PAIR_BYTES = 5
 COUNTS = {"shard": "long", "words": "binary", "word_counts": "binary", "pairs": "binary", "pair_counts": "binary"}
 SHARDS = {"shard": "long", "distinct": "long", "total": "long", "words": "binary", "counts": "binary", "bits": "binary"}
 
@@ -63,31 +65,37 @@ def pair_codes(tokens: np.ndarray, shards: int) -> np.ndarray:
     """
     before = np.r_[END, tokens[:-1]]
     hashes = mix(before * np.uint64(0xD6E8FEB86659FD93) + tokens)
-    return _shard_of(hashes, shards) << np.uint64(PAIR_BITS) | hashes & np.uint64((1 << PAIR_BITS) - 1)
+    bits = np.uint64(8 * PAIR_BYTES)
+    return _shard_of(hashes, shards) << bits | hashes & ((np.uint64(1) << bits) - np.uint64(1))
 
 
-def _packed(codes: np.ndarray) -> bytes:
-    """Five bytes for each pair's key."""
-    return codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : PAIR_BITS // 8].tobytes()
+def _packed(numbers: np.ndarray, size: int = 8) -> bytes:
+    """The lowest ``size`` bytes of all numbers: first the lowest of each, then the next ones.
+
+    The high bytes of sorted or small numbers hardly change, so that they compress well.
+    """
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
 
 
-def _unpacked(packed: list[bytes]) -> np.ndarray:
-    """Keys from :func:`_packed`, moved up to the highest of 64 bits."""
-    data = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, PAIR_BITS // 8)
-    keys = np.zeros((len(data), 8), np.uint8)
-    keys[:, 8 - PAIR_BITS // 8 :] = data
-    return keys.reshape(-1).view("<u8")
+def _unpacked(column: pa.ChunkedArray, size: int = 8) -> np.ndarray:
+    """The numbers of all values of a column with results of :func:`_packed`."""
+    parts = [np.frombuffer(value, np.uint8).reshape(size, -1).T for value in column.to_pylist()]
+    found = np.zeros((sum(map(len, parts)), 8), np.uint8)
+    if parts:
+        found[:, :size] = np.concatenate(parts)
+    return found.reshape(-1).view("<u8")
 
 
-def _numbers(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _pair_keys(column: pa.ChunkedArray) -> np.ndarray:
+    """Pairs' keys moved up to the highest of 64 bits, as the filter wants them."""
+    return _unpacked(column, PAIR_BYTES) << np.uint64(64 - 8 * PAIR_BYTES)
 
 
 def _by_shard(words: np.ndarray, pairs: np.ndarray, shards: int) -> Iterator[tuple[int, slice, slice]]:
     """Where each shard's part of the sorted words and pairs is."""
     numbers = np.arange(shards + 1, dtype=np.uint64)
     of_words = np.searchsorted(_shard_of(words, shards), numbers)
-    of_pairs = np.searchsorted(pairs >> np.uint64(PAIR_BITS), numbers)
+    of_pairs = np.searchsorted(pairs >> np.uint64(8 * PAIR_BYTES), numbers)
     for shard in range(shards):
         own = slice(*of_words[shard : shard + 2]), slice(*of_pairs[shard : shard + 2])
         if any(part.start < part.stop for part in own):
@@ -104,6 +112,38 @@ def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[starts], np.add.reduceat(counts, starts)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with a text packed together, compressed, under a hash of what they hold."""
+
+    def packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        table = pa.Table.from_batches(parts).combine_chunks()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(table)
+        rows = sink.getvalue().to_pybytes()
+        block = xxhash.xxh64_intdigest(rows) >> 1
+        return pa.record_batch([pa.array([block]), pa.array([rows])], ["block", "rows"])
+
+    parts, size, current = [], 0, 0
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64)
+        numbers = (size + np.cumsum(sizes) - sizes) // SCORED_BYTES
+        size += int(sizes.sum())
+        for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(numbers)) + 1):
+            if len(part):
+                if parts and numbers[part[0]] != current:
+                    yield packed(parts)
+                    parts = []
+                current = numbers[part[0]]
+                parts.append(batch.slice(part[0], len(part)))
+    if parts:
+        yield packed(parts)
+
+
+def _rows(group: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(rows).read_all() for rows in group["rows"].to_pylist())
+
+
 def _size(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
@@ -117,9 +157,9 @@ def train(docs: DataFrame, text: str) -> LanguageModel:
         tokens, _ = joined(blocks)
         words, word_counts = np.unique(tokens, return_counts=True)
         pairs, pair_counts = np.unique(pair_codes(tokens, shards), return_counts=True)
-        word_counts, pair_counts = word_counts.astype("<u4"), pair_counts.astype("<u4")
         for shard, w, p in _by_shard(words, pairs, shards):
-            row = shard, words[w].tobytes(), word_counts[w].tobytes(), _packed(pairs[p]), pair_counts[p].tobytes()
+            of_words = _packed(words[w]), _packed(word_counts[w])
+            row = shard, *of_words, _packed(pairs[p], PAIR_BYTES), _packed(pair_counts[p])
             yield pa.record_batch([pa.array([value]) for value in row], list(COUNTS))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,11 +175,11 @@ def train(docs: DataFrame, text: str) -> LanguageModel:
             yield from counted(blocks)
 
     def build(rows: pa.Table) -> pa.Table:
-        words, counts = _merged(_numbers(rows["words"], "<u8"), _numbers(rows["word_counts"], "<u4"))
-        pairs, seen = _merged(_unpacked(rows["pairs"].to_pylist()), _numbers(rows["pair_counts"], "<u4"))
+        words, counts = _merged(_unpacked(rows["words"]), _unpacked(rows["word_counts"]))
+        pairs, seen = _merged(_pair_keys(rows["pairs"]), _unpacked(rows["pair_counts"]))
         bits = fill(pairs, seen, HASHES).blocks
         shard = rows["shard"][0].as_py()
-        row = shard, len(words), int(counts.sum()), words.tobytes(), counts.tobytes(), bits.tobytes()
+        row = shard, len(words), int(counts.sum()), _packed(words), _packed(counts), bits.tobytes()
         return pa.table([pa.array([value]) for value in row], list(SHARDS))
 
     counts = texts.mapInArrow(count, _schema(COUNTS))
@@ -155,16 +195,16 @@ def chance(pairs: np.ndarray, before: np.ndarray, own: np.ndarray, strength: flo
 
 def _answers(words: np.ndarray, pairs: np.ndarray, known: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Counts of the words and levels of the pairs in one shard; zeros if there is none."""
-    seen, levels = np.zeros(len(words), np.int64), np.zeros(len(pairs), np.uint16)
+    seen, levels = np.zeros(len(words), np.int64), np.zeros(len(pairs), np.int64)
     if not len(known):
         return seen, levels
-    keys, counts = _numbers(known["words"], "<u8"), _numbers(known["counts"], "<i8")
+    keys, counts = _unpacked(known["words"]), _unpacked(known["counts"])
     if len(keys):
         at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
         seen = np.where(keys[at] == words, counts[at], 0)
-    stored = FrequencyFilter(_numbers(known["bits"], "u1").reshape(-1, BLOCK_BYTES), HASHES)
+    stored = FrequencyFilter(np.frombuffer(known["bits"][0].as_py(), np.uint8).reshape(-1, BLOCK_BYTES), HASHES)
     asked, which = np.unique(pairs, return_inverse=True)
-    return seen, stored.levels(asked).astype(np.uint16)[which]
+    return seen, stored.levels(asked)[which]
 
 
 def score(docs: DataFrame, key: str, text: str, model: LanguageModel, strength: float = STRENGTH) -> DataFrame:
@@ -177,42 +217,42 @@ def score(docs: DataFrame, key: str, text: str, model: LanguageModel, strength:
     shards, bottom = model.n_shards, model.total + 0.5 * (model.distinct + 1)
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     size = _size(rows)
-    blocks = 1 + size // SCORED_BYTES
     # A small model may have to answer for many texts: each shard then has several copies.
     copies = 1 + size // (2 * SHARD_BYTES * shards)
-    # The block follows from the row itself, so that a task that is run again finds the same one.
-    block = F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).cast("long")
-    rows = rows.select(block.alias("block"), "key", "text")
+    blocks = rows.mapInArrow(_blocks, "block long, rows binary")
 
     def ask(group: pa.Table) -> pa.Table:
-        tokens, _ = joined(hash_words(group["text"]))
+        tokens, _ = joined(hash_words(_rows(group)["text"]))
         words, pairs = np.unique(tokens), np.unique(pair_codes(tokens, shards))
         block = group["block"][0].as_py()
         asked = [
-            (block, block % copies, shard, words[w].tobytes(), _packed(pairs[p]))
+            (block, block % copies, shard, _packed(words[w]), _packed(pairs[p], PAIR_BYTES))
             for shard, w, p in _by_shard(words, pairs, shards)
         ]
         return pa.table([pa.array(column) for column in zip(*asked)], ["block", "copy", "shard", "words", "pairs"])
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        words, pairs = asked["words"].to_pylist(), asked["pairs"].to_pylist()
-        seen, levels = _answers(_numbers(asked["words"], "<u8"), _unpacked(pairs), known)
-        parts = lambda found, sizes: [x.tobytes() for x in np.split(found, np.cumsum(sizes)[:-1])] if sizes else []
-        counts = parts(seen, [len(x) // 8 for x in words])
-        levels = parts(levels, [len(x) * 8 // PAIR_BITS for x in pairs])
+        seen, levels = _answers(_unpacked(asked["words"]), _pair_keys(asked["pairs"]), known)
+
+        def parts(found: np.ndarray, name: str, size: int) -> list[bytes]:
+            ends = np.cumsum([len(value) // size for value in asked[name].to_pylist()], dtype=np.int64)
+            return [_packed(found[start:end]) for start, end in zip(np.r_[0, ends], ends)]
+
+        counts, levels = parts(seen, "words", 8), parts(levels, "pairs", PAIR_BYTES)
         columns = [asked["block"], asked["shard"], pa.array(counts, pa.binary()), pa.array(levels, pa.binary())]
         return pa.table(columns, ["block", "shard", "counts", "levels"])
 
     def add_up(group: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, starts = joined(hash_words(group["text"]))
+        rows = _rows(group)
+        tokens, starts = joined(hash_words(rows["text"]))
         answers = answers.sort_by("shard")
-        seen = _numbers(answers["counts"], "<i8")[np.unique(tokens, return_inverse=True)[1]]
+        seen = _unpacked(answers["counts"])[np.unique(tokens, return_inverse=True)[1]]
         which = np.unique(pair_codes(tokens, shards), return_inverse=True)[1]
-        pairs = count_of(_numbers(answers["levels"], "<u2").astype(np.int64))[which]
+        pairs = count_of(_unpacked(answers["levels"]).astype(np.int64))[which]
         own = (seen + 0.5) / bottom
         before = np.r_[seen[-1:], seen[:-1]]  # the last token is an end token, like what comes first
         columns = [
-            group["key"],
+            rows["key"],
             np.diff(np.r_[starts, len(tokens)]),
             np.add.reduceat((seen > 0).astype(np.int64), starts),
             np.add.reduceat(np.log10(own), starts),
@@ -220,7 +260,7 @@ def score(docs: DataFrame, key: str, text: str, model: LanguageModel, strength:
         ]
         return pa.table(columns, ["key", "n_tokens", "n_known", "word_score", "score"])
 
-    asked = rows.groupBy("block").applyInArrow(
+    asked = blocks.groupBy("block").applyInArrow(
         ask, "block long, copy long, shard long, words binary, pairs binary"
     )
     copy = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))).alias("copy")
@@ -229,7 +269,7 @@ def score(docs: DataFrame, key: str, text: str, model: LanguageModel, strength:
         answer, "block long, shard long, counts binary, levels binary"
     )
     kind = docs.schema[key].dataType.simpleString()
-    found = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    found = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         add_up, f"key {kind}, n_tokens long, n_known long, word_score double, score double"
     )
     return found.withColumnRenamed("key", key)
