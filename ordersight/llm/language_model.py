@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,14 +73,16 @@ def pair_codes(tokens: np.ndarray, shards: int) -> np.ndarray:
 def _packed(numbers: np.ndarray, size: int = 8) -> bytes:
     """The lowest ``size`` bytes of all numbers: first the lowest of each, then the next ones.
 
-    The high bytes of sorted or small numbers hardly change, so that they compress well.
+    The high bytes of sorted or small numbers hardly change and are compressed.
     """
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
+    data = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
+    return zstandard.compress(data)
 
 
 def _unpacked(column: pa.ChunkedArray, size: int = 8) -> np.ndarray:
     """The numbers of all values of a column with results of :func:`_packed`."""
-    parts = [np.frombuffer(value, np.uint8).reshape(size, -1).T for value in column.to_pylist()]
+    values = map(zstandard.decompress, column.to_pylist())
+    parts = [np.frombuffer(value, np.uint8).reshape(size, -1).T for value in values]
     found = np.zeros((sum(map(len, parts)), 8), np.uint8)
     if parts:
         found[:, :size] = np.concatenate(parts)
@@ -116,9 +119,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows with a text packed together, compressed, under a hash of what they hold."""
 
     def packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        sink = pa.BufferOutputStream()
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 7))
         table = pa.Table.from_batches(parts).combine_chunks()
-        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        with pa.ipc.new_stream(sink, table.schema, options=options) as out:
             out.write_table(table)
         rows = sink.getvalue().to_pybytes()
         block = xxhash.xxh64_intdigest(rows) >> 1
@@ -235,7 +238,8 @@ def score(docs: DataFrame, key: str, text: str, model: LanguageModel, strength:
         seen, levels = _answers(_unpacked(asked["words"]), _pair_keys(asked["pairs"]), known)
 
         def parts(found: np.ndarray, name: str, size: int) -> list[bytes]:
-            ends = np.cumsum([len(value) // size for value in asked[name].to_pylist()], dtype=np.int64)
+            sizes = [zstandard.frame_content_size(value) // size for value in asked[name].to_pylist()]
+            ends = np.cumsum(sizes, dtype=np.int64)
             return [_packed(found[start:end]) for start, end in zip(np.r_[0, ends], ends)]
 
         counts, levels = parts(seen, "words", 8), parts(levels, "pairs", PAIR_BYTES)
