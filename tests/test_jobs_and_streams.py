@@ -15,7 +15,11 @@ from ordersight.plans import import_job as ij
 from ordersight.plans import queries as Q
 from ordersight.sources.csv_files import read_raw_csv, write_raw_csv
 from ordersight.sources.tables import read_customer_export, read_order_export, read_table
-from ordersight.streaming.incremental_import import IncrementalImport
+from ordersight.streaming.incremental_import import (
+    RAW_CUSTOMER_SCHEMA,
+    RAW_ORDER_SCHEMA,
+    IncrementalImport,
+)
 
 LOAD = Q.LOAD_TIME
 
@@ -196,6 +200,32 @@ def test_incremental_import_resumes_after_stop(spark, sf0001, scratch):
         assert_same_rows(rows(got), rows(want), want.columns)
 
 
+def test_incremental_import_keeps_no_state_and_only_orphans(spark, scratch):
+    # Made-up exports: customer 2 arrives, customer 9 never does; O1 comes twice.
+    customers = [("c1.csv", 2, "1", "Ann", None, None), ("c2.csv", 2, "2", "Bo", None, None)]
+    orders = [
+        ("o2.csv", 2, "O1", "2", "7.00", "2024-01-02 10:00:00", "web", None),
+        ("o1.csv", 2, "O1", "1", "5.00", "2024-01-01 10:00:00", "web", None),
+        ("o1.csv", 3, "O2", "9", "6.00", "2024-01-01 11:00:00", "web", None),
+        ("o1.csv", 4, "O3", None, "6.00", "2024-01-01 11:00:00", "web", None),
+    ]
+    cpath, opath = os.path.join(scratch, "c"), os.path.join(scratch, "o")
+    for row in customers:
+        spark.createDataFrame([row], RAW_CUSTOMER_SCHEMA).write.mode("append").parquet(cpath)
+    for row in orders:
+        spark.createDataFrame([row], RAW_ORDER_SCHEMA).write.mode("append").parquet(opath)
+    job = IncrementalImport(os.path.join(scratch, "inc"))
+    job.run_available(spark, cpath, opath, files_per_batch=2)
+    assert not os.path.exists(os.path.join(job.checkpoints, "keys", "state"))
+    pending = spark.read.parquet(job.pending_log).collect()
+    assert sorted(r.display_order_id for r in pending) == ["O2", "O3"]
+    assert [(r.order_id, r.customer_id) for r in job.orders(spark, LOAD).collect()] == [("O1", 1)]
+    summary = job.summary(spark).first()
+    assert (summary.orders_read, summary.orders_incomplete, summary.orders_duplicate) == (4, 1, 1)
+    assert (summary.orders_unknown_customer, summary.orders_loaded) == (1, 1)
+    assert (summary.customers_loaded, summary.orphaned_orders) == (2, 2)
+
+
 def test_catalog_views_and_named_parameters(spark, sf0001, scratch):
     from ordersight.plans.catalog import register_loaded_tables
 
