@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from ordersight.streaming.incremental_import import (
     RAW_CUSTOMER_SCHEMA,
     RAW_ORDER_SCHEMA,
     IncrementalImport,
+    possible_orphans,
 )
 
 LOAD = Q.LOAD_TIME
@@ -226,6 +228,20 @@ def test_incremental_import_keeps_no_state_and_only_orphans(spark, scratch):
     assert (summary.customers_loaded, summary.orphaned_orders) == (2, 2)
 
 
+def test_orphans_are_found_without_moving_order_rows(spark, capsys):
+    # Made-up orders: customers 40 to 49 and null are unknown.
+    ids = {i: str(i % 50) if i % 7 else None for i in range(200)}
+    orders = spark.createDataFrame(
+        [("o.csv", i, f"O{i}", c, "1.00", "2024-01-01 10:00:00", "web", None) for i, c in ids.items()],
+        RAW_ORDER_SCHEMA,
+    )
+    found = possible_orphans(orders, spark.range(40).withColumnRenamed("id", "customer_id"))
+    assert {r.line_no for r in found.collect()} == {i for i, c in ids.items() if c is None or int(c) >= 40}
+    found.explain("formatted")
+    moved = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*?)\]", capsys.readouterr().out)
+    assert moved and not any("display_order_id" in columns for columns in moved)
+
+
 def test_catalog_views_and_named_parameters(spark, sf0001, scratch):
     from ordersight.plans.catalog import register_loaded_tables
 
