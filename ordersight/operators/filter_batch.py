@@ -1,10 +1,10 @@
 """The filtered-orders report evaluated for many saved filters in one pass.
 
-Orders are first added up per customer and day. The filters, each expanded into the days in
-its range that have orders, are equi-joined to these sums on the day, and thresholds are
-applied to one row per filter and customer. Headline figures, top customers and daily revenue
-follow from these totals; only the report with its single orders joins the orders themselves,
-with hot pairs of filter and customer salted.
+Orders are first added up per customer and day. These sums are brought together by customer, and
+only then repeated for each filter that has the day in its range, so that what is moved does not
+grow with the number of filters. Thresholds are applied to one row per filter and customer.
+Headline figures and top customers follow from these totals. Daily revenue and the report join the
+sums and the orders with the list of filters that each customer qualifies for.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from ordersight.operators.reports import (
     kpi_columns,
 )
 from ordersight.operators.skew import hot_keys, salted_join
-from ordersight.session import materialize
+from ordersight.session import store
 
 BATCH_COLUMNS = (
     "filter_id",
@@ -90,34 +90,39 @@ def filter_days(resolved: DataFrame, days: DataFrame) -> DataFrame:
 class FilterBatch:
     """What the reports of all saved filters share.
 
-    ``matched`` has the totals per filter, customer and day; ``qualifying`` the totals of each
-    filter's customers that meet its thresholds, with their names.
+    ``sums`` has the totals per customer and day; ``qualifying`` the totals of each filter's
+    customers that meet its thresholds, with their names and the filter's range.
     """
 
     filters: DataFrame
     orders: DataFrame
     days: DataFrame
-    matched: DataFrame
+    sums: DataFrame
     qualifying: DataFrame
 
 
 def prepare_batch(filters: DataFrame, orders: DataFrame, customers: DataFrame) -> FilterBatch:
     """Match every saved filter to sums per customer and day, not to single orders.
 
-    Runs jobs: the orders are checkpointed and their day bounds read.
+    Runs jobs: the orders and sums are stored and their day bounds read.
     """
-    # The bounds, the sums and the report all read the orders: materialise them once.
-    orders = materialize(orders.select("order_id", "customer_id", "total_amount", "order_date"))
-    sums = materialize(customer_days(orders))
+    # The bounds, the sums and the report all read the orders: store them once.
+    orders = store(orders.select("order_id", "customer_id", "total_amount", "order_date"))
+    sums = store(customer_days(orders))
     resolved = resolve_filters(filters, *order_day_bounds(orders))
     days = filter_days(resolved, sums.select("day").distinct())
-    matched = sums.join(days, "day")
-    totals = matched.groupBy("filter_id", "customer_id").agg(
+    filters_of_day = days.groupBy("day").agg(F.collect_list("filter_id").alias("_filters"))
+    matched = sums.repartition("customer_id").join(F.broadcast(filters_of_day), "day")
+    totals = matched.withColumn("filter_id", F.explode("_filters")).groupBy("filter_id", "customer_id").agg(
         F.sum("order_count").alias("order_count"),
         F.sum("total_spent").cast("decimal(20,2)").alias("total_spent"),
     )
     thresholds = resolved.select(
-        "filter_id", "min_orders", F.col("total_spent").alias("_min_spent")
+        "filter_id",
+        "start_date",
+        "end_date",
+        "min_orders",
+        F.col("total_spent").alias("_min_spent"),
     )
     qualifying = (
         totals.join(thresholds, "filter_id")
@@ -125,7 +130,29 @@ def prepare_batch(filters: DataFrame, orders: DataFrame, customers: DataFrame) -
         .drop("min_orders", "_min_spent")
         .join(customers.select("customer_id", "customer_name"), "customer_id")
     )
-    return FilterBatch(filters, orders, days, matched, qualifying)
+    return FilterBatch(filters, orders, days, sums, qualifying)
+
+
+def _with_filters(batch: FilterBatch, rows: DataFrame) -> DataFrame:
+    """``rows`` (customer_id, day and others) once per filter that selects them.
+
+    Each customer has one list of filters, so rows are moved once and repeated afterwards.
+    Adds filter_id, customer_name and the customer's total_spent and order_count in its range.
+    """
+    figures = ["filter_id", "start_date", "end_date", "total_spent", "order_count"]
+    chosen = batch.qualifying.groupBy("customer_id").agg(
+        F.first("customer_name").alias("customer_name"),
+        F.collect_list(F.struct(*figures)).alias("_filters"),
+    )
+    counts = batch.sums.groupBy("customer_id").agg(F.sum("order_count").alias("_rows"))
+    hot = hot_keys(counts, "customer_id", "_rows")
+    salt = [c for c in rows.columns if c != "customer_id"]
+    joined = salted_join(rows, chosen, "customer_id", hot, salt, "inner")
+    return (
+        joined.withColumn("_filter", F.explode("_filters"))
+        .where(F.col("day").between(F.col("_filter.start_date"), F.col("_filter.end_date")))
+        .select(*rows.columns, "customer_name", *(f"_filter.{c}" for c in figures))
+    )
 
 
 def batch_report_rows(batch: FilterBatch) -> DataFrame:
@@ -134,11 +161,8 @@ def batch_report_rows(batch: FilterBatch) -> DataFrame:
     One row per filter_id and qualifying order, with that filter's in-range totals of the
     order's customer. Filters without rows contribute none.
     """
-    matched = batch.orders.withColumn("day", F.to_date("order_date")).join(batch.days, "day")
-    keys = ["filter_id", "customer_id"]
-    hot = hot_keys(batch.qualifying, keys, "order_count")
-    joined = salted_join(matched, batch.qualifying, keys, hot, ["order_id"], "inner")
-    return joined.select(*BATCH_COLUMNS)
+    orders = batch.orders.withColumn("day", F.to_date("order_date"))
+    return _with_filters(batch, orders).select(*BATCH_COLUMNS)
 
 
 def batch_kpis(batch: FilterBatch, approx: bool = False) -> DataFrame:
@@ -177,7 +201,7 @@ def batch_top_customers(batch: FilterBatch, k: int = TOP_K) -> DataFrame:
 
 def batch_daily_revenue(batch: FilterBatch) -> DataFrame:
     """Revenue per filter and calendar day; days without rows are absent."""
-    kept = batch.matched.join(batch.qualifying, ["filter_id", "customer_id"], "left_semi")
-    return kept.groupBy("filter_id", F.col("day").alias("date")).agg(
-        F.sum("total_spent").cast("decimal(20,2)").alias("total_amount")
+    sums = batch.sums.select("customer_id", "day", F.col("total_spent").alias("revenue"))
+    return _with_filters(batch, sums).groupBy("filter_id", F.col("day").alias("date")).agg(
+        F.sum("revenue").cast("decimal(20,2)").alias("total_amount")
     )

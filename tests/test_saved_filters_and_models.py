@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 import os
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -36,6 +37,26 @@ def test_far_order_date_adds_one_day(spark):
     assert sorted((r.filter_id, r.order_id) for r in found) == [(1, "A"), (1, "B"), (2, "A")]
 
 
+def test_orders_are_moved_once_for_all_filters(spark, capsys):
+    orders = spark.createDataFrame(
+        [("A", 1, Decimal("5.00"), dt.datetime(2024, 3, 1)), ("B", 2, Decimal("7.00"), dt.datetime(2024, 3, 2))],
+        "order_id string, customer_id bigint, total_amount decimal(10,2), order_date timestamp_ntz",
+    )
+    customers = spark.createDataFrame([(1, "Ann"), (2, "Bo")], "customer_id bigint, customer_name string")
+    filters = spark.createDataFrame(
+        [(1, None, None, None, None), (2, dt.date(2024, 3, 2), None, 1, None)],
+        "filter_id bigint, start_date date, end_date date, min_orders bigint, total_spent decimal(12,2)",
+    )
+    batch = filter_batch.prepare_batch(filters, orders, customers)
+    found = filter_batch.batch_report_rows(batch)
+    assert sorted((r.filter_id, r.order_id) for r in found.collect()) == [(1, "A"), (1, "B"), (2, "B")]
+    revenue = {(r.filter_id, r.date.day): r.total_amount for r in filter_batch.batch_daily_revenue(batch).collect()}
+    assert revenue == {(1, 1): Decimal("5.00"), (1, 2): Decimal("7.00"), (2, 2): Decimal("7.00")}
+    found.explain("formatted")
+    moved = re.findall(r"\) \w*Exchange\s+Input \[\d+\]: \[(.*?)\]", capsys.readouterr().out)
+    assert moved and not any("order_id" in columns and "filter_id" in columns for columns in moved)
+
+
 def test_saved_model_scores_without_training(spark, scratch):
     model = repeat_model.RepeatModel(
         ("total_orders", "total_revenue"), (2.0, 50.0), (1.0, 25.0), (1.5, 0.25), -0.5, 80
