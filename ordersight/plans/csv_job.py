@@ -12,7 +12,7 @@ from ordersight.operators.cleaning import customer_hot_keys, order_rows
 from ordersight.operators.skew import join_dimension
 from ordersight.plans import catalog
 from ordersight.plans import import_job as ij
-from ordersight.session import materialize
+from ordersight.session import store
 from ordersight.sources.csv_files import read_export_csv
 from ordersight.sources.tables import CUSTOMER_EXPORT_COLUMNS, FILE_ORDER, ORDER_EXPORT_COLUMNS
 
@@ -33,8 +33,8 @@ def import_csv(
     Columns: table_name, source_file, rows_read bigint, rows_loaded bigint.
     """
     catalog.register_loaded_tables(spark, root, database)
-    customers = materialize(read_export_csv(spark, customer_files, list(CUSTOMER_EXPORT_COLUMNS)))
-    orders = materialize(read_export_csv(spark, order_files, list(ORDER_EXPORT_COLUMNS)))
+    customers = store(read_export_csv(spark, customer_files, list(CUSTOMER_EXPORT_COLUMNS)))
+    orders = store(read_export_csv(spark, order_files, list(ORDER_EXPORT_COLUMNS)))
     ij.import_exports(spark, customers, orders, root, load_time=load_time)
     catalog.register_loaded_tables(spark, root, database)
     return rows_per_file(customers, orders, ij.read_customers(spark, root))
