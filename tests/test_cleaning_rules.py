@@ -6,6 +6,7 @@ The rows are made up for these tests; expected values were worked out by hand.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -18,6 +19,7 @@ from ordersight.functions.parsing import (
     parse_order_time,
 )
 from ordersight.operators import cleaning, integrity, reports
+from ordersight.operators.key_marks import split_repeated
 
 LOAD = "2025-01-01 00:00:00"
 
@@ -277,3 +279,28 @@ def test_null_token_is_exact(spark):
     df = spark.createDataFrame([("NA",), ("na",), (" NA",)], "v string")
     got = [r.v for r in df.select(F.coalesce(parse_amount("v").cast("string"), F.lit("-")).alias("v")).collect()]
     assert got == ["-", "0.00", "0.00"]
+
+
+def test_orders_with_one_copy_stay_where_they_are_read(spark, capsys):
+    lines = [(f"O{i}", i, i % 5 > 0) for i in range(40)] + [("O3", 50, True), ("O3", 51, False), (None, 52, True)]
+    rows = spark.createDataFrame(lines, "order_id string, line_no bigint, complete boolean")
+    rows = rows.withColumn("complete", F.coalesce("complete", F.lit(False)))
+    alone, others = split_repeated(rows, "order_id", "complete")
+    kept = {r.line_no for r in alone.collect()}
+    assert kept == {n for o, n, complete in lines if complete and o != "O3"}
+    assert {r.line_no for r in others.collect()} == {3, 50, 51}
+    alone.explain("formatted")
+    moved = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*?)\]", capsys.readouterr().out)
+    assert moved and not any("order_id" in columns or "line_no" in columns for columns in moved)
+
+
+def test_first_complete_copy_with_and_without_others(spark):
+    raw = spark.createDataFrame(
+        [("o.csv", 2, "A", "1", None, "x"), ("o.csv", 3, "A", "1", "2.00", "x"), ("o.csv", 4, "A", "2", "3.00", "x"),
+         ("o.csv", 5, "B", "1", "4.00", "x"), ("o.csv", 6, "C", None, "5.00", "x"), ("o.csv", 7, None, "1", "6.00", "x")],
+        "source_file string, line_no bigint, display_order_id string, customer_id string, total_amount string, "
+        "created_at string",
+    )
+    found = cleaning.first_complete_orders(raw)
+    rows = sorted((r.order_id, r.customer_id, r.amount_text, r.copies) for r in found.collect())
+    assert rows == [("A", 1, "2.00", 2), ("B", 1, "4.00", 1)]
