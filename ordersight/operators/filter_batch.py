@@ -19,7 +19,6 @@ from ordersight.operators.reports import (
     DEFAULT_TOTAL_SPENT,
     TOP_K,
     customer_days,
-    filter_bounds,
     kpi_columns,
 )
 from ordersight.operators.skew import hot_keys, salted_join
@@ -36,13 +35,11 @@ BATCH_COLUMNS = (
 )
 
 
-def order_day_bounds(orders: DataFrame) -> tuple:
-    """(first, last) calendar day of the orders, read as one aggregate row; (None, None)
-    when there are no orders."""
-    row = filter_bounds(orders).select(
-        F.to_date("min_date").alias("lo"), F.to_date("max_date").alias("hi")
-    ).first()
-    return (row["lo"], row["hi"]) if row is not None else (None, None)
+def order_day_bounds(sums: DataFrame) -> tuple:
+    """(first, last) calendar day of the sums per customer and day, read as one aggregate row;
+    (None, None) when there are none."""
+    row = sums.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    return row["lo"], row["hi"]
 
 
 def resolve_filters(filters: DataFrame, first_day, last_day) -> DataFrame:
@@ -104,12 +101,11 @@ class FilterBatch:
 def prepare_batch(filters: DataFrame, orders: DataFrame, customers: DataFrame) -> FilterBatch:
     """Match every saved filter to sums per customer and day, not to single orders.
 
-    Runs jobs: the orders and sums are stored and their day bounds read.
+    Runs jobs: the sums are stored and their day bounds read. ``orders`` are read once for the
+    sums; only :func:`batch_report_rows` reads them again, so store them before it if they are costly.
     """
-    # The bounds, the sums and the report all read the orders: store them once.
-    orders = store(orders.select("order_id", "customer_id", "total_amount", "order_date"))
     sums = store(customer_days(orders))
-    resolved = resolve_filters(filters, *order_day_bounds(orders))
+    resolved = resolve_filters(filters, *order_day_bounds(sums))
     days = filter_days(resolved, sums.select("day").distinct())
     filters_of_day = days.groupBy("day").agg(F.collect_list("filter_id").alias("_filters"))
     matched = sums.repartition("customer_id").join(F.broadcast(filters_of_day), "day")

@@ -15,6 +15,7 @@ from conftest import assert_same_rows
 from ordersight.functions.parsing import parse_amount, parse_customer_id, parse_order_time
 from ordersight.operators import filter_batch, repeat_model
 from ordersight.plans import catalog, model_job
+from ordersight.session import checkpoint_dir
 from ordersight.sources.csv_files import read_export_csv
 from ordersight.sources.shared import orders_from_star
 
@@ -57,6 +58,25 @@ def test_orders_are_moved_once_for_all_filters(spark, capsys):
     assert moved and not any("order_id" in columns and "filter_id" in columns for columns in moved)
 
 
+def test_saved_filters_store_sums_and_no_orders(spark):
+    orders = spark.createDataFrame(
+        [(f"O{i}", 1, Decimal("2.00"), dt.datetime(2024, 3, 1 + i % 2, 9)) for i in range(6)],
+        "order_id string, customer_id bigint, total_amount decimal(10,2), order_date timestamp_ntz",
+    )
+    customers = spark.createDataFrame([(1, "Ann")], "customer_id bigint, customer_name string")
+    filters = spark.createDataFrame(
+        [(1, None, None, None, None)],
+        "filter_id bigint, start_date date, end_date date, min_orders bigint, total_spent decimal(12,2)",
+    )
+    folder = os.path.join(re.sub("^file:/*", "/", checkpoint_dir(spark)), "ordersight")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    batch = filter_batch.prepare_batch(filters, orders, customers)
+    (new,) = set(os.listdir(folder)) - before
+    assert "order_id" not in spark.read.parquet(os.path.join(folder, new)).columns
+    found = filter_batch.batch_daily_revenue(batch).collect()
+    assert sorted((r.date.day, r.total_amount) for r in found) == [(1, Decimal("6.00")), (2, Decimal("6.00"))]
+
+
 def test_saved_model_scores_without_training(spark, scratch):
     model = repeat_model.RepeatModel(
         ("total_orders", "total_revenue"), (2.0, 50.0), (1.0, 25.0), (1.5, 0.25), -0.5, 80
