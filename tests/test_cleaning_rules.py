@@ -285,7 +285,7 @@ def test_orders_with_one_copy_stay_where_they_are_read(spark, capsys):
     lines = [(f"O{i}", i, i % 5 > 0) for i in range(40)] + [("O3", 50, True), ("O3", 51, False), (None, 52, True)]
     rows = spark.createDataFrame(lines, "order_id string, line_no bigint, complete boolean")
     rows = rows.withColumn("complete", F.coalesce("complete", F.lit(False)))
-    alone, others = split_repeated(rows, "order_id", "complete")
+    alone, others = split_repeated(rows.where("order_id is not null"), F.col("order_id"), lambda r: r, "order_id", "complete")
     kept = {r.line_no for r in alone.collect()}
     assert kept == {n for o, n, complete in lines if complete and o != "O3"}
     assert {r.line_no for r in others.collect()} == {3, 50, 51}
@@ -304,3 +304,12 @@ def test_first_complete_copy_with_and_without_others(spark):
     found = cleaning.first_complete_orders(raw)
     rows = sorted((r.order_id, r.customer_id, r.amount_text, r.copies) for r in found.collect())
     assert rows == [("A", 1, "2.00", 2), ("B", 1, "4.00", 1)]
+
+
+def test_quarantine_drops_rows_of_known_customers_before_the_join(spark, capsys):
+    ids = {i: str(i % 9) if i % 7 else None for i in range(60)}
+    raw = spark.createDataFrame([(i, c, "a note") for i, c in ids.items()], "line_no bigint, customer_id string, note string")
+    found = integrity.orphan_orders(raw, spark.range(6).withColumnRenamed("id", "customer_id"))
+    assert {r.line_no for r in found.collect()} == {i for i, c in ids.items() if c is None or int(c) > 5}
+    found.explain("formatted")
+    assert capsys.readouterr().out.count("getbit(") >= 2
