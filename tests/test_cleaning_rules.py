@@ -285,7 +285,7 @@ def test_orders_with_one_copy_stay_where_they_are_read(spark, capsys):
     lines = [(f"O{i}", i, i % 5 > 0) for i in range(40)] + [("O3", 50, True), ("O3", 51, False), (None, 52, True)]
     rows = spark.createDataFrame(lines, "order_id string, line_no bigint, complete boolean")
     rows = rows.withColumn("complete", F.coalesce("complete", F.lit(False)))
-    alone, others = split_repeated(rows.where("order_id is not null"), F.col("order_id"), lambda r: r, "order_id", "complete")
+    alone, others = split_repeated(rows, F.col("order_id"), lambda r: r, "order_id", "complete")
     kept = {r.line_no for r in alone.collect()}
     assert kept == {n for o, n, complete in lines if complete and o != "O3"}
     assert {r.line_no for r in others.collect()} == {3, 50, 51}
