@@ -313,3 +313,15 @@ def test_quarantine_drops_rows_of_known_customers_before_the_join(spark, capsys)
     assert {r.line_no for r in found.collect()} == {i for i, c in ids.items() if c is None or int(c) > 5}
     found.explain("formatted")
     assert capsys.readouterr().out.count("getbit(") >= 2
+
+
+def test_orphans_without_an_id_are_spread_and_need_no_second_pass(spark, monkeypatch, capsys):
+    # Made-up orders: customers 1 to 3 are known, 7 and rows without an id are not.
+    ids = ["1", "2.0", " 3", "7", "7", "7", None, None, "NA", "", "abc", "0"]
+    orders = spark.createDataFrame([(f"O{i}", c) for i, c in enumerate(ids)], "display_order_id string, customer_id string")
+    monkeypatch.setattr("ordersight.operators.skew.ROWS_PER_TASK", 2)
+    known = spark.range(1, 4).withColumnRenamed("id", "customer_id")
+    found = integrity.orphan_orders(orders, known)
+    assert sorted(int(r.display_order_id[1:]) for r in found.collect()) == list(range(3, 12))
+    found.explain()
+    assert "Union" not in capsys.readouterr().out
