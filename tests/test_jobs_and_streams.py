@@ -242,6 +242,26 @@ def test_orphans_are_found_without_moving_order_rows(spark, capsys):
     assert moved and not any("display_order_id" in columns for columns in moved)
 
 
+def test_stream_reads_known_customers_once_and_adds_up_before_the_lookup(spark, scratch, monkeypatch, capsys):
+    # Made-up exports: three files of orders in three batches; customer 9 never arrives.
+    cpath, opath = os.path.join(scratch, "c"), os.path.join(scratch, "o")
+    spark.createDataFrame([("c.csv", 2, "1", "Ann", None, None)], RAW_CUSTOMER_SCHEMA).write.parquet(cpath)
+    for i, customer in enumerate(["1", "9", "1.0"]):
+        row = (f"o{i}.csv", 2, f"O{i}", customer, "5.00", "2024-01-01 10:00:00", "web", None)
+        spark.createDataFrame([row], RAW_ORDER_SCHEMA).coalesce(1).write.mode("append").parquet(opath)
+    reads, read = [], IncrementalImport.known_customer_ids
+    monkeypatch.setattr(IncrementalImport, "known_customer_ids", lambda job, s: reads.append(1) or read(job, s))
+    job = IncrementalImport(os.path.join(scratch, "inc"))
+    job.run_available(spark, cpath, opath, files_per_batch=1)
+    assert len(reads) == 1
+    assert [r.display_order_id for r in job.quarantine(spark).collect()] == ["O1"]
+    features = job.customer_features(spark, LOAD)
+    features.explain("formatted")
+    moved = re.findall(r"\) Exchange\s+Input \[\d+\]: \[(.*?)\]", capsys.readouterr().out)
+    assert sum("best" in columns or "order_id" in columns or "min" in columns for columns in moved) == 1
+    assert [tuple(r) for r in features.collect()] == [(1, 2, 10, 1)]
+
+
 def test_catalog_views_and_named_parameters(spark, sf0001, scratch):
     from ordersight.plans.catalog import register_loaded_tables
 
